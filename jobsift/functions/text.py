@@ -39,26 +39,25 @@ def join_text(*cols: Column | str) -> Column:
     return F.concat_ws(" ", *[text(c) for c in cols])
 
 
+def literal_pattern(words: Sequence[str]) -> str:
+    """A regex matching any of the literal ``words`` anywhere."""
+    return "(?:" + "|".join(re.escape(w) for w in words) + ")"
+
+
 def contains_any(c: Column, words: Sequence[str]) -> Column:
-    """True when ``c`` contains any of the literal ``words``."""
+    """True when ``c`` contains any of the literal ``words`` (one regex, ``c`` read once)."""
     if not words:
         return F.lit(False)
-    out = None
-    for w in words:
-        t = c.contains(F.lit(w))
-        out = t if out is None else (out | t)
-    return out
+    return c.rlike(literal_pattern(words))
 
 
 def first_contained(c: Column, pairs: Sequence[tuple[str, str]], default: Column | str | None = None) -> Column:
-    """Value of the first ``(token, value)`` pair whose token ``c`` contains."""
-    out = None
-    for token, value in pairs:
-        cond = c.contains(F.lit(token))
-        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    """Value of the first ``(token, value)`` pair, in list order, whose token ``c`` contains."""
+    table = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(v).alias("v")) for t, v in pairs])
+    hit = F.try_element_at(F.filter(table, lambda e: F.instr(c, e["t"]) > 0), F.lit(1))["v"]
     if default is None:
-        return out
-    return out.otherwise(default if isinstance(default, Column) else F.lit(default))
+        return hit
+    return F.coalesce(hit, default if isinstance(default, Column) else F.lit(default))
 
 
 def word_pattern(words: Sequence[str]) -> str:

@@ -25,22 +25,27 @@ def currency_code(text: Column) -> Column:
 
 
 def canonical_location_of(location: Column | str) -> Column:
-    """Canonical place: 'Unknown', 'Remote', 'City, Country', a country, or the title-cased text."""
+    """Canonical place: 'Unknown', 'Remote', 'City, Country', a country, or the title-cased text.
+
+    Cities are tried in gazetteer order (any alias contained), then countries in list order.
+    """
     n = norm(location)
-    out = F.when(n == "", F.lit("Unknown")).when(contains_any(n, vocab.REMOTE_WORDS), F.lit("Remote"))
-    for canon, aliases, _ in vocab.CITIES:
-        out = out.when(contains_any(n, aliases), F.lit(canon))
-    for country in vocab.COUNTRIES:
-        out = out.when(n.contains(country), F.lit(country.title()))
-    return out.otherwise(title_runs(strip(location)))
+    city_pairs = [(a, canon) for canon, aliases, _ in vocab.CITIES for a in aliases]
+    country_pairs = [(c, c.title()) for c in vocab.COUNTRIES]
+    named = first_contained(n, city_pairs + country_pairs)
+    return (F.when(n == "", F.lit("Unknown"))
+            .when(contains_any(n, vocab.REMOTE_WORDS), F.lit("Remote"))
+            .otherwise(F.coalesce(named, title_runs(strip(location)))))
+
+
+REGION_BY_CITY = {canon: region for canon, _, region in vocab.CITIES}
 
 
 def region_of(canonical: Column) -> Column:
     """Region of a canonical location; anything outside the gazetteer is 'Other / non-Africa'."""
-    out = F.when(canonical == "Remote", F.lit(vocab.REGION_REMOTE))
-    for canon, _, region in vocab.CITIES:
-        out = out.when(canonical == canon, F.lit(region))
-    return out.otherwise(F.lit(vocab.REGION_OTHER))
+    regions = F.create_map(*[F.lit(x) for pair in ([("Remote", vocab.REGION_REMOTE)] + list(REGION_BY_CITY.items()))
+                             for x in pair])
+    return F.coalesce(F.try_element_at(regions, canonical), F.lit(vocab.REGION_OTHER))
 
 
 def reachable(location: Column | str, description: Column | str, include_remote: bool = True,
@@ -50,8 +55,10 @@ def reachable(location: Column | str, description: Column | str, include_remote:
     remote_ok = F.lit(bool(include_remote))
     blob = norm(join_text(location, description))
     desc_remote = remote_flag(F.coalesce(_c(description), F.lit(""))) == 1
-    return (F.when(c == "Remote", remote_ok)
-            .when(c.isin(CITY_NAMES), F.lit(True))
+    place = F.coalesce(F.try_element_at(F.create_map(
+        F.lit("Remote"), F.lit(0), *[x for name in CITY_NAMES for x in (F.lit(name), F.lit(1))]), c), F.lit(2))
+    return (F.when(place == 0, remote_ok)
+            .when(place == 1, F.lit(True))
             .when(has_word(blob, vocab.COUNTRIES), F.lit(True))
             .otherwise(remote_ok & desc_remote))
 

@@ -130,7 +130,7 @@ def location_reason() -> Column:
 def role_reason() -> Column:
     return (F.when(F.size("c_targets") == 0, F.lit(None).cast("string"))
             .when(F.col("role_score") > 0, F.concat(F.lit("similar to target role: "),
-                                                     F.element_at("c_targets", F.col("role_index").cast("int"))))
+                                                     F.try_element_at("c_targets", F.col("role_index").cast("int"))))
             .otherwise(F.lit("title is outside your stated target roles")))
 
 

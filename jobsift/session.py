@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "jobsift",
     if master:
         builder = builder.master(master)
     builder = (builder
+               .config("spark.driver.memory", os.environ.get("JOBSIFT_DRIVER_MEMORY", "8g"))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
