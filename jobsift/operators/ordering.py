@@ -37,3 +37,21 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], partition_by:
     out = ranged.join(F.broadcast(offsets.select("_pid", *group, "_before", "_first")), ["_pid", *group])
     return (out.withColumn(name, (F.col("_before") + F.col("_li") - F.col("_first")).cast("bigint"))
             .drop("_mid", "_pid", "_li", "_before", "_first"))
+
+
+def with_file_position(df: DataFrame, file_order: Sequence[str] = ("collected_at", "file_id"),
+                       file_key: str = "file_id", within: str = "pos", name: str = "position") -> DataFrame:
+    """Add ``name``: the row's 0-based position over all rows ordered by file, then by
+    ``within`` inside the file.
+
+    A file's records come from one payload, so numbering inside a file is a window over a
+    group no larger than that payload; files are then offset by the running count of the
+    files before them, from a small per-file counts table.
+    """
+    w = Window.partitionBy(file_key).orderBy(within)
+    local = df.withColumn("_li", F.row_number().over(w) - 1)
+    counts = df.groupBy(*file_order).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).select(file_key, "_before")
+    out = local.join(F.broadcast(offsets), file_key)
+    return out.withColumn(name, (F.col("_before") + F.col("_li")).cast("bigint")).drop("_li", "_before")

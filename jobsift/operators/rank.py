@@ -43,11 +43,27 @@ def post_signals(posts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
             .withColumn("recency", recency_of(F.col("age_days"))))
 
 
-def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The post-side inputs of every signal, keyed by ``seq``."""
+MAX_SKILL_VOCAB = 20_000
+
+
+def skill_vocabulary(profiles: DataFrame, max_size: int = MAX_SKILL_VOCAB) -> list[str] | None:
+    """Distinct normalised skills over all profiles, sorted; None when there are more than
+    ``max_size`` (then each pair tests its skills against the post text directly)."""
+    distinct = profiles.select(F.explode(F.transform("skills", lambda s: norm(s))).alias("s")).distinct()
+    if distinct.count() > max_size:
+        return None
+    return sorted(r.s for r in distinct.collect())
+
+
+def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: list[str] | None = None) -> DataFrame:
+    """The post-side inputs of every signal, keyed by ``seq``.
+
+    With a skill vocabulary, each post is matched against it once (``p_skills``) and the
+    text itself never enters the pair join; without one, ``p_text`` is kept for pairs.
+    """
     df = post_signals(posts.select("seq", "title", "description", "location", "salary",
                                    "source_post_date"), as_of)
-    return df.select(
+    df = df.select(
         "seq",
         norm(join_text("title", "description")).alias("p_text"),
         canonical_location_of("location").alias("p_canon"),
@@ -56,6 +72,10 @@ def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
         "salary_score", "age_days", "recency",
     ).withColumn("p_canon_norm", norm("p_canon")).withColumn(
         "p_remote", (F.col("p_canon") == "Remote") | F.col("p_text").contains("remote"))
+    if skills is None:
+        return df
+    vocab_arr = F.array(*[F.lit(x) for x in skills]).cast("array<string>")
+    return df.withColumn("p_skills", F.filter(vocab_arr, lambda x: F.instr(F.col("p_text"), x) > 0)).drop("p_text")
 
 
 def profile_features(profiles: DataFrame) -> DataFrame:
@@ -73,7 +93,9 @@ def profile_features(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _skill_hits() -> Column:
+def _skill_hits(by_vocabulary: bool) -> Column:
+    if by_vocabulary:
+        return F.transform("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s))
     return F.transform("c_skills_norm", lambda s: F.instr(F.col("p_text"), s) > 0)
 
 
@@ -88,7 +110,7 @@ def pair_signals(pairs: DataFrame) -> DataFrame:
     fits_place = (F.col("p_canon") != "Unknown") & F.exists(
         "c_prefs", lambda p: F.instr(F.col("p_canon_norm"), p) > 0)
     return (pairs
-            .withColumn("skill_hits", _skill_hits())
+            .withColumn("skill_hits", _skill_hits("p_skills" in pairs.columns))
             .withColumn("skills_score", F.when(n_skills == 0, F.lit(0.0)).otherwise(
                 F.size(F.filter("skill_hits", lambda h: h)) / n_skills))
             .withColumn("loc_case", F.when(fits_place, F.lit(1))
@@ -151,8 +173,9 @@ def why_of() -> Column:
 def scored_pairs(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """All (profile, post) pairs with every signal and ``fit_score``; profiles are normalised."""
-    return pair_all(post_features(posts, as_of), profile_features(profiles), "profile_id",
-                    max_broadcast_rows, score=lambda d: pair_signals(d).withColumn("fit_score", fit_of()))
+    feats = post_features(posts, as_of, skill_vocabulary(profiles))
+    return pair_all(feats, profile_features(profiles), "profile_id", max_broadcast_rows,
+                    score=lambda d: pair_signals(d).withColumn("fit_score", fit_of()))
 
 
 def fit_score(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -187,6 +210,7 @@ def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of:
 
     ``top`` is bounded by profiles x k, so it is broadcast against the post side.
     """
-    feats = post_features(posts, as_of).join(F.broadcast(top.select("profile_id", "seq")), "seq")
+    feats = post_features(posts, as_of, skill_vocabulary(profiles)).join(
+        F.broadcast(top.select("profile_id", "seq")), "seq")
     pairs = feats.join(F.broadcast(profile_features(profiles)), "profile_id")
     return pair_signals(pairs).select("profile_id", "seq", why_of().alias("why"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import is_blank
 from jobsift.operators import geo
 from jobsift.operators.normalise import STRUCTURED_COLUMNS, map_fields, normalise_posts, unify_salary
-from jobsift.operators.ordering import with_position
+from jobsift.operators.ordering import with_file_position
 from jobsift.sources import feeds
 from jobsift.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def collect_posts_from(files: DataFrame, keyword: str = "", include_remote: bool
     posts = geo.filter_titled(posts)
     posts = posts.filter(geo.reachable("location", "description", include_remote))
     posts = geo.filter_keyword(posts, keyword)
-    numbered = with_position(posts, ["collected_at", "file_id", "pos"], name="_i")
+    numbered = with_file_position(posts, name="_i")
     generated = F.concat(F.col("source"), F.lit("_"), F.format_string("%04d", F.col("_i")))
     numbered = numbered.withColumn("id", F.when(is_blank("id"), generated).otherwise(F.col("id")))
     return numbered.select("file_id", "pos", *STRUCTURED_COLUMNS)
@@ -92,7 +92,7 @@ def union_feeds_from(files: DataFrame) -> DataFrame:
         df = df.withColumn("provider", F.lit(p))
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     out = out.join(files.select("file_id", "collected_at"), "file_id")
-    numbered = with_position(out, ["collected_at", "file_id", "pos"], name="seq")
+    numbered = with_file_position(out, name="seq")
     return numbered.select(*[F.col(c) if c in numbered.columns else F.lit(None).cast("string").alias(c)
                              for c in UNION_COLUMNS])
 

@@ -118,3 +118,41 @@ def levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_of_post() -> F.Column:
     return join_text("title", "description")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what some jobs return.
+CAP_RESULTS_SQL = "SELECT seq, id FROM postings ORDER BY seq LIMIT 60"
+
+KEYWORD_POSTS_SQL = """
+SELECT seq, id FROM postings
+WHERE contains(lower(coalesce(title, '')), 'data') OR contains(lower(coalesce(description, '')), 'data')
+"""
+
+REMOTE_TAGS_SQL = """
+SELECT seq, CASE WHEN regexp_matches(t, 'remote|work from home|wfh|anywhere|distributed team')
+                  AND NOT regexp_matches(t, 'no remote|not remote|on site|on-site|onsite|in office|in-office|inoffice|relocation required')
+             THEN 1 ELSE 0 END AS is_remote
+FROM (SELECT seq, lower(concat_ws(' ', coalesce(location, ''), coalesce(description, ''), coalesce(title, ''))) AS t
+      FROM postings)
+"""
+
+CURRENCY_TAGS_SQL = """
+SELECT seq, CASE
+    WHEN contains(t, 'shilling') THEN 'KES' WHEN contains(t, 'dollar') THEN 'USD'
+    WHEN contains(t, 'naira') THEN 'NGN' WHEN contains(t, 'cedi') THEN 'GHS'
+    WHEN contains(t, 'rand') THEN 'ZAR' WHEN contains(t, 'ngn') THEN 'NGN'
+    WHEN contains(t, 'kes') THEN 'KES' WHEN contains(t, 'ksh') THEN 'KES'
+    WHEN contains(t, 'ghs') THEN 'GHS' WHEN contains(t, 'gh₵') THEN 'GHS'
+    WHEN contains(t, 'zar') THEN 'ZAR' WHEN contains(t, 'egp') THEN 'EGP'
+    WHEN contains(t, 'us$') THEN 'USD' WHEN contains(t, 'usd') THEN 'USD'
+    WHEN contains(t, 'eur') THEN 'EUR' WHEN contains(t, '₦') THEN 'NGN'
+    WHEN contains(t, '€') THEN 'EUR' WHEN contains(t, '$') THEN 'USD' ELSE '' END AS currency
+FROM (SELECT seq, lower(coalesce(salary, '') || ' ' || coalesce(description, '')) AS t FROM postings)
+"""
+
+BACKFILLED_IDS_SQL = """
+SELECT seq, CASE WHEN regexp_matches(coalesce(id, ''), '^\\s*$')
+                 THEN coalesce(source, '') || '_' || printf('%04d', row_number() OVER (ORDER BY seq) - 1)
+                 ELSE id END AS id
+FROM postings
+"""
