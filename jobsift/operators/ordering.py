@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], partition_by:
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_li", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    # Both the counts and the numbered rows must come from one range exchange: two
+    # exchanges (for instance after different column pruning) may sample different
+    # bounds. Persisting pins one; a lost block is recomputed through the same exchange.
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     group = list(partition_by)
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_li").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

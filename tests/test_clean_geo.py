@@ -17,7 +17,7 @@ def test_content_key_ignores_case_space_and_jr(spark):
         (2, "b", "junior data analyst", " ACME ", "nairobi", "", "", "use sql.", "", "csv", ""),
         (3, "c", "Data Analyst", "Acme", "Nairobi", "", "", "Use SQL.", "", "csv", ""),
     ])
-    keys = [r[0] for r in df.select(clean.content_key_of()).orderBy(F.lit(1)).collect()]
+    keys = [r[1] for r in df.select("seq", clean.content_key_of()).orderBy("seq").collect()]
     assert keys[0] == keys[1] != keys[2]
 
 

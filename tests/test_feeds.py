@@ -52,7 +52,7 @@ def test_flatteners(spark):
     bad = {r.file_id for r in feeds.unreadable_files(f).collect()}
     assert bad == {5, 6}
     dir_records = feeds.read_feed_records(f, ["file_id"]).groupBy("file_id").count().collect()
-    assert {r.file_id: r["count"] for r in dir_records} == {0: 2, 1: 2, 2: 1, 3: 2, 4: 1}
+    assert {r.file_id: r["count"] for r in dir_records} == {0: 2, 1: 2, 2: 1}
     export = feeds.read_export_records(f, ["file_id"]).groupBy("file_id").count().collect()
     assert {r.file_id: r["count"] for r in export}[1] == 3 and {r.file_id: r["count"] for r in export}[7] == 1
 

@@ -8,8 +8,8 @@ from jobsift.functions import dates, text
 from jobsift.sources.tables import read_table
 
 
-def col_values(df, c):
-    return [r[0] for r in df.select(c).collect()]
+def col_values(df, c=0):
+    return [r[c] for r in df.collect()]
 
 
 def test_norm_and_title_case(spark):
