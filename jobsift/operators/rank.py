@@ -73,57 +73,97 @@ def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: list[st
     ).withColumn("p_canon_norm", norm("p_canon")).withColumn(
         "p_remote", (F.col("p_canon") == "Remote") | F.col("p_text").contains("remote"))
     if skills is None:
-        return df
+        return df.withColumn("p_skills", F.lit(None).cast("array<string>"))
     vocab_arr = F.array(*[F.lit(x) for x in skills]).cast("array<string>")
-    return df.withColumn("p_skills", F.filter(vocab_arr, lambda x: F.instr(F.col("p_text"), x) > 0)).drop("p_text")
+    return (df.withColumn("p_skills", F.filter(vocab_arr, lambda x: F.instr(F.col("p_text"), x) > 0))
+            .withColumn("p_text", F.lit(None).cast("string")))
+
+
+UNROLL = 4
 
 
 def profile_features(profiles: DataFrame) -> DataFrame:
-    """The profile-side inputs of every signal, from normalised profiles."""
+    """The profile-side inputs of every signal, from normalised profiles.
+
+    Besides the lists, it prepares what lets the pair step avoid lambda functions in the
+    common case: whether skill norms repeat, and the reason text for each target role.
+    """
     prefs = F.transform("location_preference", lambda p: norm(p))
+    skills_norm = F.transform("skills", lambda s: norm(s))
     return profiles.select(
         "profile_id",
         F.col("skills").alias("c_skills"),
-        F.transform("skills", lambda s: norm(s)).alias("c_skills_norm"),
+        skills_norm.alias("c_skills_norm"),
         F.filter(prefs, lambda p: p != "").alias("c_prefs"),
         F.array_contains(prefs, "remote").alias("c_remote_ok"),
         F.col("target_roles").alias("c_targets"),
         F.transform("target_roles", lambda t: role_tokens(t)).alias("c_target_tokens"),
+        F.transform("target_roles", lambda t: F.concat(F.lit("similar to target role: "), t)).alias("c_role_reasons"),
         levels_or_default(F.col("preferred_levels"), F.col("career_stage")).alias("c_levels"),
-    )
-
-
-def _skill_hits(by_vocabulary: bool) -> Column:
-    if by_vocabulary:
-        return F.transform("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s))
-    return F.transform("c_skills_norm", lambda s: F.instr(F.col("p_text"), s) > 0)
-
-
-def _role_scores() -> Column:
-    return F.transform("c_target_tokens", lambda tt: F.when(F.size(tt) == 0, F.lit(0.0)).otherwise(
-        F.size(F.array_intersect(F.col("p_title_tokens"), tt)) / F.size(tt)))
+    ).withColumn("c_norm_unique", F.size(F.array_distinct("c_skills_norm")) == F.size("c_skills_norm")) \
+     .withColumn("c_skill_by_norm", F.map_from_arrays(
+        F.array_distinct("c_skills_norm"),
+        F.transform(F.array_distinct("c_skills_norm"),
+                    lambda n: F.try_element_at("c_skills", F.array_position("c_skills_norm", n).cast("int")))))
+
+
+def _hit_count() -> Column:
+    """How many profile skills the post has: set intersection with the post's matched
+    vocabulary when skill norms are unique (the usual case, no lambda), otherwise a
+    per-skill test against the matched vocabulary or, without one, the post text."""
+    fast = F.size(F.array_intersect("c_skills_norm", "p_skills"))
+    slow = F.size(F.filter("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s)))
+    by_text = F.size(F.filter("c_skills_norm", lambda s: F.instr(F.col("p_text"), s) > 0))
+    return (F.when(F.col("p_skills").isNull(), by_text)
+            .when(F.col("c_norm_unique"), fast).otherwise(slow))
+
+
+def _role_score_of(tokens: Column) -> Column:
+    return F.when(F.coalesce(F.size(tokens), F.lit(0)) <= 0, F.lit(0.0)).otherwise(
+        F.size(F.array_intersect(F.col("p_title_tokens"), tokens)) / F.size(tokens))
+
+
+def _role_best() -> tuple[Column, Column]:
+    """Best role score and the 1-based index of the first target reaching it; targets
+    beyond the first few fall back to a lambda over the whole list."""
+    scores = [F.when(F.size("c_targets") >= i, _role_score_of(F.try_element_at("c_target_tokens", F.lit(i))))
+              for i in range(1, UNROLL + 1)]
+    best_few = F.greatest(*[F.coalesce(x, F.lit(-1.0)) for x in scores])
+    idx_few = None
+    for i, x in enumerate(scores, start=1):
+        cond = F.coalesce(x, F.lit(-1.0)) == best_few
+        idx_few = F.when(cond, F.lit(i)) if idx_few is None else idx_few.when(cond, F.lit(i))
+    all_scores = F.transform("c_target_tokens", lambda tt: _role_score_of(tt))
+    many = F.size("c_targets") > UNROLL
+    best = F.when(F.size("c_targets") == 0, F.lit(0.5)).when(many, F.array_max(all_scores)).otherwise(best_few)
+    index = F.when(many, F.array_position(all_scores, F.array_max(all_scores)).cast("int")).otherwise(idx_few)
+    return best, index
+
+
+def _fits_place() -> Column:
+    few = None
+    for i in range(1, UNROLL + 1):
+        t = F.coalesce(F.instr(F.col("p_canon_norm"), F.try_element_at("c_prefs", F.lit(i))) > 0, F.lit(False))
+        few = t if few is None else few | t
+    many = F.exists("c_prefs", lambda p: F.instr(F.col("p_canon_norm"), p) > 0)
+    return (F.col("p_canon") != "Unknown") & F.when(F.size("c_prefs") > UNROLL, many).otherwise(few)
 
 
 def pair_signals(pairs: DataFrame) -> DataFrame:
-    """Per pair: each signal's score, and what its reason needs (hits, best target, case)."""
+    """Per pair: each signal's score, and what its reason needs (best target, place case)."""
     n_skills = F.size("c_skills")
-    fits_place = (F.col("p_canon") != "Unknown") & F.exists(
-        "c_prefs", lambda p: F.instr(F.col("p_canon_norm"), p) > 0)
+    role, role_index = _role_best()
     return (pairs
-            .withColumn("skill_hits", _skill_hits("p_skills" in pairs.columns))
             .withColumn("skills_score", F.when(n_skills == 0, F.lit(0.0)).otherwise(
-                F.size(F.filter("skill_hits", lambda h: h)) / n_skills))
-            .withColumn("loc_case", F.when(fits_place, F.lit(1))
+                _hit_count() / n_skills))
+            .withColumn("loc_case", F.when(_fits_place(), F.lit(1))
                         .when(F.col("p_remote") & F.col("c_remote_ok"), F.lit(2)).otherwise(F.lit(0)))
             .withColumn("location_score", F.when(F.col("loc_case") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-            .withColumn("_role_scores", _role_scores())
-            .withColumn("role_score", F.when(F.size("c_targets") == 0, F.lit(0.5))
-                        .otherwise(F.coalesce(F.array_max("_role_scores"), F.lit(0.0))))
-            .withColumn("role_index", F.array_position("_role_scores", F.col("role_score")))
+            .withColumn("role_score", role)
+            .withColumn("role_index", role_index)
             .withColumn("level_score", F.when(F.col("p_level") == "unknown", F.lit(0.5))
                         .when(F.array_contains("c_levels", F.col("p_level")), F.lit(1.0))
-                        .otherwise(F.lit(0.0)))
-            .drop("_role_scores"))
+                        .otherwise(F.lit(0.0))))
 
 
 def fit_of() -> Column:
@@ -138,8 +178,16 @@ def fit_of() -> Column:
 
 
 def skills_reason() -> Column:
-    matched = F.filter("c_skills", lambda s, i: F.element_at("skill_hits", i + 1))
-    return (F.when(F.size(matched) > 0, F.concat(F.lit("matches your skills: "), F.array_join(matched, ", ")))
+    """'matches your skills: ' + the profile's spellings in profile order, or the no-match text."""
+    hits = F.array_intersect("c_skills_norm", "p_skills")
+    one = F.try_element_at("c_skill_by_norm", F.try_element_at(hits, F.lit(1)))
+    by_vocab = F.filter("c_skills", lambda s: F.array_contains(F.col("p_skills"), norm(s)))
+    by_text = F.filter("c_skills", lambda s: F.instr(F.col("p_text"), norm(s)) > 0)
+    matched = (F.when(F.col("p_skills").isNull(), F.array_join(by_text, ", "))
+               .when(F.col("c_norm_unique") & (F.size(hits) == 1), one)
+               .otherwise(F.array_join(by_vocab, ", ")))
+    n = F.when(F.col("p_skills").isNull(), F.size(by_text)).otherwise(F.size(hits))
+    return (F.when(n > 0, F.concat(F.lit("matches your skills: "), matched))
             .otherwise(F.lit("no listed skills found in the post")))
 
 
@@ -151,8 +199,7 @@ def location_reason() -> Column:
 
 def role_reason() -> Column:
     return (F.when(F.size("c_targets") == 0, F.lit(None).cast("string"))
-            .when(F.col("role_score") > 0, F.concat(F.lit("similar to target role: "),
-                                                     F.try_element_at("c_targets", F.col("role_index").cast("int"))))
+            .when(F.col("role_score") > 0, F.try_element_at("c_role_reasons", F.col("role_index").cast("int")))
             .otherwise(F.lit("title is outside your stated target roles")))
 
 
