@@ -252,12 +252,16 @@ def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
+                  skills: list[str] | None = None) -> DataFrame:
     """Add ``why`` to a small set of (profile_id, seq) pairs by recomputing their signals.
 
-    ``top`` is bounded by profiles x k, so it is broadcast against the post side.
+    ``top`` is bounded by profiles x k, so it is broadcast, and post features are computed
+    only for the posts it names.
     """
-    feats = post_features(posts, as_of, skill_vocabulary(profiles)).join(
-        F.broadcast(top.select("profile_id", "seq")), "seq")
+    pairs_wanted = F.broadcast(top.select("profile_id", "seq"))
+    chosen = posts.join(F.broadcast(top.select("seq").distinct()), "seq")
+    vocab_ = skills if skills is not None else skill_vocabulary(profiles)
+    feats = post_features(chosen, as_of, vocab_).join(pairs_wanted, "seq")
     pairs = feats.join(F.broadcast(profile_features(profiles)), "profile_id")
     return pair_signals(pairs).select("profile_id", "seq", why_of().alias("why"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,11 @@ def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
     trusted posts left out as ``not_current``."""
     trusted = classified_trusted(postings, as_of)
     eligible, excluded = classify.split_eligible(trusted)
+    # The eligible posts feed the pair scoring, the reasons and the output columns; the
+    # top-k pairs (profiles x k rows) feed the last two. Each is computed once.
+    eligible = eligible.persist(StorageLevel.MEMORY_AND_DISK)
     cands = valid_profiles(candidates)
-    top = rank.top_k_pairs(eligible, cands, k, as_of)
+    top = rank.top_k_pairs(eligible, cands, k, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     why = rank.explain_pairs(top, eligible, cands, as_of)
     details = eligible.join(F.broadcast(top.select("profile_id", "seq", "rank", "fit_score")), "seq")
     out = (details.join(why, ["profile_id", "seq"])
