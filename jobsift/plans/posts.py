@@ -156,3 +156,105 @@ SELECT seq, CASE WHEN regexp_matches(coalesce(id, ''), '^\\s*$')
                  ELSE id END AS id
 FROM postings
 """
+
+# norm(x) in DuckDB: null as '', every white-space run (Unicode spaces and the separators
+# U+001C..U+001F included) to one space, trimmed, lower-cased.
+_WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]+"
+
+
+def norm_sql(x: str) -> str:
+    return f"trim(lower(regexp_replace(coalesce({x}, ''), '{_WS}', ' ', 'g')))"
+
+
+def strip_sql(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '^{_WS}|{_WS}$', '', 'g')"
+
+
+def title_runs_sql(x: str) -> str:
+    """Upper-case each letter that starts a run of letters, lower-case the others."""
+    return (f"array_to_string(list_transform(range(1, length({x}) + 1), lambda i: "
+            f"CASE WHEN regexp_matches(substr({x}, i, 1), '\\p{{L}}') AND "
+            f"(i = 1 OR NOT regexp_matches(substr({x}, i - 1, 1), '\\p{{L}}')) "
+            f"THEN upper(substr({x}, i, 1)) ELSE lower(substr({x}, i, 1)) END), '')")
+
+
+CONTENT_KEY_SQL = f"""
+SELECT seq, replace({norm_sql('title')}, 'jr.', 'junior') || '|' || {norm_sql('company')} || '|'
+            || {norm_sql('description')} AS content_key
+FROM postings
+"""
+
+DEDUP_POSTS_SQL = f"""
+SELECT seq, id, content_key FROM ({CONTENT_KEY_SQL}) JOIN postings USING (seq)
+QUALIFY row_number() OVER (PARTITION BY content_key ORDER BY seq) = 1
+"""
+
+CLEAN_LOCATION_SQL = f"""
+SELECT seq, CASE
+    WHEN n = '' THEN 'Unknown'
+    WHEN n IN ('nairobi', 'nairobi, ke', 'nairobi, kenya') THEN 'Nairobi'
+    WHEN n IN ('remote', 'fully remote', 'remote (africa)') THEN 'Remote'
+    WHEN n IN ('lagos', 'lagos, ng', 'lagos, nigeria') THEN 'Lagos'
+    WHEN n IN ('accra', 'accra, gh') THEN 'Accra'
+    WHEN n IN ('kampala', 'kampala, ug') THEN 'Kampala'
+    ELSE {title_runs_sql('n')} END AS location_clean
+FROM (SELECT seq, {norm_sql('location')} AS n FROM postings)
+"""
+
+MISSING_FLAGS_SQL = f"""
+SELECT seq, CASE WHEN {strip_sql('salary')} <> '' THEN 1 ELSE 0 END AS has_salary,
+       CASE WHEN {strip_sql('deadline')} <> '' THEN 1 ELSE 0 END AS has_deadline,
+       CASE WHEN regexp_matches({strip_sql('salary')}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN CAST({strip_sql('salary')} AS DOUBLE) END AS salary_num
+FROM postings
+"""
+
+TITLED_POSTS_SQL = f"SELECT seq, id, title FROM postings WHERE {strip_sql('title')} <> ''"
+
+_CITY_ALIASES_SQL = """
+    WHEN contains(n, 'nairobi') THEN 'Nairobi, Kenya'
+    WHEN contains(n, 'lagos') THEN 'Lagos, Nigeria'
+    WHEN contains(n, 'abuja') THEN 'Abuja, Nigeria'
+    WHEN contains(n, 'accra') THEN 'Accra, Ghana'
+    WHEN contains(n, 'kampala') THEN 'Kampala, Uganda'
+    WHEN contains(n, 'kigali') THEN 'Kigali, Rwanda'
+    WHEN contains(n, 'dar es salaam') OR contains(n, 'dar') THEN 'Dar es Salaam, Tanzania'
+    WHEN contains(n, 'addis ababa') OR contains(n, 'addis') THEN 'Addis Ababa, Ethiopia'
+    WHEN contains(n, 'cairo') THEN 'Cairo, Egypt'
+    WHEN contains(n, 'casablanca') THEN 'Casablanca, Morocco'
+    WHEN contains(n, 'dakar') THEN 'Dakar, Senegal'
+    WHEN contains(n, 'johannesburg') OR contains(n, 'joburg') OR contains(n, 'jhb') THEN 'Johannesburg, South Africa'
+    WHEN contains(n, 'cape town') THEN 'Cape Town, South Africa'
+    WHEN contains(n, 'nakuru') THEN 'Nakuru, Kenya'
+    WHEN contains(n, 'mombasa') THEN 'Mombasa, Kenya'
+"""
+
+CANONICAL_LOCATION_SQL = f"""
+SELECT seq, CASE
+    WHEN n = '' THEN 'Unknown'
+    WHEN regexp_matches(n, 'remote|work from home|wfh|anywhere|distributed team') THEN 'Remote'
+    {_CITY_ALIASES_SQL}
+    WHEN contains(n, 'kenya') THEN 'Kenya' WHEN contains(n, 'nigeria') THEN 'Nigeria'
+    WHEN contains(n, 'ghana') THEN 'Ghana' WHEN contains(n, 'uganda') THEN 'Uganda'
+    WHEN contains(n, 'rwanda') THEN 'Rwanda' WHEN contains(n, 'tanzania') THEN 'Tanzania'
+    WHEN contains(n, 'ethiopia') THEN 'Ethiopia' WHEN contains(n, 'egypt') THEN 'Egypt'
+    WHEN contains(n, 'morocco') THEN 'Morocco' WHEN contains(n, 'senegal') THEN 'Senegal'
+    WHEN contains(n, 'south africa') THEN 'South Africa' WHEN contains(n, 'zambia') THEN 'Zambia'
+    WHEN contains(n, 'zimbabwe') THEN 'Zimbabwe' WHEN contains(n, 'cameroon') THEN 'Cameroon'
+    WHEN contains(n, 'ivory coast') THEN 'Ivory Coast' WHEN contains(n, 'côte d''ivoire') THEN 'Côte D''Ivoire'
+    WHEN contains(n, 'tunisia') THEN 'Tunisia' WHEN contains(n, 'angola') THEN 'Angola'
+    ELSE {title_runs_sql('s')} END AS location_canonical
+FROM (SELECT seq, {norm_sql('location')} AS n, {strip_sql('location')} AS s FROM postings)
+"""
+
+REGION_TAGS_SQL = f"""
+SELECT seq, location_canonical, CASE
+    WHEN location_canonical IN ('Lagos, Nigeria', 'Abuja, Nigeria', 'Accra, Ghana', 'Dakar, Senegal') THEN 'West Africa'
+    WHEN location_canonical IN ('Cairo, Egypt', 'Casablanca, Morocco') THEN 'North Africa'
+    WHEN location_canonical IN ('Johannesburg, South Africa', 'Cape Town, South Africa') THEN 'Southern Africa'
+    WHEN location_canonical IN ('Nairobi, Kenya', 'Nakuru, Kenya', 'Mombasa, Kenya', 'Kampala, Uganda',
+                                'Kigali, Rwanda', 'Dar es Salaam, Tanzania', 'Addis Ababa, Ethiopia') THEN 'East Africa'
+    WHEN location_canonical = 'Remote' THEN 'Remote'
+    ELSE 'Other / non-Africa' END AS region
+FROM ({CANONICAL_LOCATION_SQL})
+"""
