@@ -80,13 +80,15 @@ def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: list[st
 
 
 UNROLL = 4
+SKILL_UNROLL = 8
+TOKEN_UNROLL = 6
 
 
 def profile_features(profiles: DataFrame) -> DataFrame:
     """The profile-side inputs of every signal, from normalised profiles.
 
-    Besides the lists, it prepares what lets the pair step avoid lambda functions in the
-    common case: whether skill norms repeat, and the reason text for each target role.
+    Besides the lists, it prepares the skill norms and the reason text for each target
+    role, so the pair step neither normalises text nor builds these strings per pair.
     """
     prefs = F.transform("location_preference", lambda p: norm(p))
     skills_norm = F.transform("skills", lambda s: norm(s))
@@ -100,44 +102,53 @@ def profile_features(profiles: DataFrame) -> DataFrame:
         F.transform("target_roles", lambda t: role_tokens(t)).alias("c_target_tokens"),
         F.transform("target_roles", lambda t: F.concat(F.lit("similar to target role: "), t)).alias("c_role_reasons"),
         levels_or_default(F.col("preferred_levels"), F.col("career_stage")).alias("c_levels"),
-    ).withColumn("c_norm_unique", F.size(F.array_distinct("c_skills_norm")) == F.size("c_skills_norm")) \
-     .withColumn("c_skill_by_norm", F.map_from_arrays(
-        F.array_distinct("c_skills_norm"),
-        F.transform(F.array_distinct("c_skills_norm"),
-                    lambda n: F.try_element_at("c_skills", F.array_position("c_skills_norm", n).cast("int")))))
+    )
 
 
 def _hit_count() -> Column:
-    """How many profile skills the post has: set intersection with the post's matched
-    vocabulary when skill norms are unique (the usual case, no lambda), otherwise a
-    per-skill test against the matched vocabulary or, without one, the post text."""
-    fast = F.size(F.array_intersect("c_skills_norm", "p_skills"))
-    slow = F.size(F.filter("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s)))
+    """How many profile skills the post has, each profile skill counted once.
+
+    With a vocabulary, each of the first ``SKILL_UNROLL`` skill norms is looked up in the
+    post's matched vocabulary (no lambda); longer lists use a per-skill filter. Without a
+    vocabulary, each skill is searched in the post text."""
+    few = None
+    for i in range(1, SKILL_UNROLL + 1):
+        hit = F.coalesce(F.array_contains("p_skills", F.try_element_at("c_skills_norm", F.lit(i))), F.lit(False))
+        few = hit.cast("int") if few is None else few + hit.cast("int")
+    many = F.size(F.filter("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s)))
     by_text = F.size(F.filter("c_skills_norm", lambda s: F.instr(F.col("p_text"), s) > 0))
     return (F.when(F.col("p_skills").isNull(), by_text)
-            .when(F.col("c_norm_unique"), fast).otherwise(slow))
+            .when(F.size("c_skills_norm") > SKILL_UNROLL, many).otherwise(few))
 
 
 def _role_score_of(tokens: Column) -> Column:
-    return F.when(F.coalesce(F.size(tokens), F.lit(0)) <= 0, F.lit(0.0)).otherwise(
-        F.size(F.array_intersect(F.col("p_title_tokens"), tokens)) / F.size(tokens))
+    """Share of the target's tokens found among the post's title tokens (both are sets).
+
+    Up to ``TOKEN_UNROLL`` target tokens are looked up one by one, which allocates
+    nothing per pair; longer targets intersect the two sets."""
+    few = None
+    for j in range(1, TOKEN_UNROLL + 1):
+        hit = F.coalesce(F.array_contains("p_title_tokens", F.try_element_at(tokens, F.lit(j))), F.lit(False))
+        few = hit.cast("int") if few is None else few + hit.cast("int")
+    n = F.coalesce(F.size(tokens), F.lit(0))
+    shared = F.when(n > TOKEN_UNROLL, F.size(F.array_intersect(F.col("p_title_tokens"), tokens))).otherwise(few)
+    return F.when(n <= 0, F.lit(0.0)).otherwise(shared / n)
+
+
+def _role_scores() -> Column:
+    """Each target role's score, in target order (first few targets unrolled, no lambda)."""
+    few = F.array(*[F.when(F.size("c_targets") >= i, _role_score_of(F.try_element_at("c_target_tokens", F.lit(i))))
+                    for i in range(1, UNROLL + 1)])
+    many = F.transform("c_target_tokens", lambda tt: _role_score_of(tt))
+    return F.when(F.size("c_targets") > UNROLL, many).otherwise(few)
 
 
 def _role_best() -> tuple[Column, Column]:
-    """Best role score and the 1-based index of the first target reaching it; targets
-    beyond the first few fall back to a lambda over the whole list."""
-    scores = [F.when(F.size("c_targets") >= i, _role_score_of(F.try_element_at("c_target_tokens", F.lit(i))))
-              for i in range(1, UNROLL + 1)]
-    best_few = F.greatest(*[F.coalesce(x, F.lit(-1.0)) for x in scores])
-    idx_few = None
-    for i, x in enumerate(scores, start=1):
-        cond = F.coalesce(x, F.lit(-1.0)) == best_few
-        idx_few = F.when(cond, F.lit(i)) if idx_few is None else idx_few.when(cond, F.lit(i))
-    all_scores = F.transform("c_target_tokens", lambda tt: _role_score_of(tt))
-    many = F.size("c_targets") > UNROLL
-    best = F.when(F.size("c_targets") == 0, F.lit(0.5)).when(many, F.array_max(all_scores)).otherwise(best_few)
-    index = F.when(many, F.array_position(all_scores, F.array_max(all_scores)).cast("int")).otherwise(idx_few)
-    return best, index
+    """Best role score (0.5 without targets) and the 1-based index of the first target
+    reaching it, both read from the ``role_scores`` column."""
+    best = F.array_max("role_scores")
+    score = F.when(F.size("c_targets") == 0, F.lit(0.5)).otherwise(best)
+    return score, F.array_position("role_scores", best).cast("int")
 
 
 def _fits_place() -> Column:
@@ -154,6 +165,7 @@ def pair_signals(pairs: DataFrame) -> DataFrame:
     n_skills = F.size("c_skills")
     role, role_index = _role_best()
     return (pairs
+            .withColumn("role_scores", _role_scores())
             .withColumn("skills_score", F.when(n_skills == 0, F.lit(0.0)).otherwise(
                 _hit_count() / n_skills))
             .withColumn("loc_case", F.when(_fits_place(), F.lit(1))
@@ -163,7 +175,8 @@ def pair_signals(pairs: DataFrame) -> DataFrame:
             .withColumn("role_index", role_index)
             .withColumn("level_score", F.when(F.col("p_level") == "unknown", F.lit(0.5))
                         .when(F.array_contains("c_levels", F.col("p_level")), F.lit(1.0))
-                        .otherwise(F.lit(0.0))))
+                        .otherwise(F.lit(0.0)))
+            .drop("role_scores"))
 
 
 def fit_of() -> Column:
@@ -179,15 +192,17 @@ def fit_of() -> Column:
 
 def skills_reason() -> Column:
     """'matches your skills: ' + the profile's spellings in profile order, or the no-match text."""
-    hits = F.array_intersect("c_skills_norm", "p_skills")
-    one = F.try_element_at("c_skill_by_norm", F.try_element_at(hits, F.lit(1)))
-    by_vocab = F.filter("c_skills", lambda s: F.array_contains(F.col("p_skills"), norm(s)))
+    few = F.concat_ws(", ", *[
+        F.when(F.array_contains("p_skills", F.try_element_at("c_skills_norm", F.lit(i))),
+               F.try_element_at("c_skills", F.lit(i)))
+        for i in range(1, SKILL_UNROLL + 1)])
+    pairs = F.arrays_zip(F.col("c_skills").alias("s"), F.col("c_skills_norm").alias("n"))
+    many = F.array_join(F.transform(F.filter(pairs, lambda e: F.array_contains(F.col("p_skills"), e["n"])),
+                                    lambda e: e["s"]), ", ")
     by_text = F.filter("c_skills", lambda s: F.instr(F.col("p_text"), norm(s)) > 0)
     matched = (F.when(F.col("p_skills").isNull(), F.array_join(by_text, ", "))
-               .when(F.col("c_norm_unique") & (F.size(hits) == 1), one)
-               .otherwise(F.array_join(by_vocab, ", ")))
-    n = F.when(F.col("p_skills").isNull(), F.size(by_text)).otherwise(F.size(hits))
-    return (F.when(n > 0, F.concat(F.lit("matches your skills: "), matched))
+               .when(F.size("c_skills") > SKILL_UNROLL, many).otherwise(few))
+    return (F.when(F.col("skills_score") > 0, F.concat(F.lit("matches your skills: "), matched))
             .otherwise(F.lit("no listed skills found in the post")))
 
 
