@@ -23,6 +23,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return F.broadcast(df)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; otherwise
+    ``df`` unchanged, so the join shuffles both sides (and AQE may still re-plan it)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def pair_all(big: DataFrame, small: DataFrame, key: str,
              max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
              score: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

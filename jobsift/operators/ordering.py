@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.operators.joins import broadcast_if_small
+
 _LOCAL_BITS = 33
 
 
@@ -39,7 +41,11 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], partition_by:
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_li").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    out = ranged.join(F.broadcast(offsets.select("_pid", *group, "_before", "_first")), ["_pid", *group])
+    offsets = offsets.select("_pid", *group, "_before", "_first")
+    # Without groups there is one offset row per partition; with groups, about one per
+    # group plus one per partition, which grows with the data and is counted first.
+    offsets = F.broadcast(offsets) if not group else broadcast_if_small(offsets)
+    out = ranged.join(offsets, ["_pid", *group])
     return (out.withColumn(name, (F.col("_before") + F.col("_li") - F.col("_first")).cast("bigint"))
             .drop("_mid", "_pid", "_li", "_before", "_first"))
 
@@ -58,5 +64,5 @@ def with_file_position(df: DataFrame, file_order: Sequence[str] = ("collected_at
     counts = df.groupBy(*file_order).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).select(file_key, "_before")
-    out = local.join(F.broadcast(offsets), file_key)
+    out = local.join(broadcast_if_small(offsets), file_key)
     return out.withColumn(name, (F.col("_before") + F.col("_li")).cast("bigint")).drop("_li", "_before")

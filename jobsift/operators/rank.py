@@ -17,7 +17,7 @@ from jobsift.functions.numbers import round_half_up
 from jobsift.functions.text import is_blank, join_text, norm
 from jobsift.operators.classify import DEFAULT_AS_OF, level_of
 from jobsift.operators.geo import canonical_location_of
-from jobsift.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, pair_all
+from jobsift.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, pair_all
 from jobsift.operators.ordering import with_position
 from jobsift.operators.profiles import levels_or_default
 
@@ -271,12 +271,12 @@ def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of:
                   skills: list[str] | None = None) -> DataFrame:
     """Add ``why`` to a small set of (profile_id, seq) pairs by recomputing their signals.
 
-    ``top`` is bounded by profiles x k, so it is broadcast, and post features are computed
-    only for the posts it names.
+    ``top`` has at most profiles x k rows; it and the profile features are broadcast when
+    their counts fit, and post features are computed only for the posts ``top`` names.
     """
-    pairs_wanted = F.broadcast(top.select("profile_id", "seq"))
-    chosen = posts.join(F.broadcast(top.select("seq").distinct()), "seq")
+    pairs_wanted = broadcast_if_small(top.select("profile_id", "seq"))
+    chosen = posts.join(broadcast_if_small(top.select("seq").distinct()), "seq")
     vocab_ = skills if skills is not None else skill_vocabulary(profiles)
     feats = post_features(chosen, as_of, vocab_).join(pairs_wanted, "seq")
-    pairs = feats.join(F.broadcast(profile_features(profiles)), "profile_id")
+    pairs = feats.join(broadcast_if_small(profile_features(profiles)), "profile_id")
     return pair_signals(pairs).select("profile_id", "seq", why_of().alias("why"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import join_text
 from jobsift.operators import classify, clean, profiles, rank
 from jobsift.operators.geo import remote_flag
+from jobsift.operators.joins import broadcast_if_small
 from jobsift.sources.tables import read_table
 
 AS_OF = date(2026, 8, 8)
@@ -40,7 +41,7 @@ def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
     cands = valid_profiles(candidates)
     top = rank.top_k_pairs(eligible, cands, k, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     why = rank.explain_pairs(top, eligible, cands, as_of)
-    details = eligible.join(F.broadcast(top.select("profile_id", "seq", "rank", "fit_score")), "seq")
+    details = eligible.join(broadcast_if_small(top.select("profile_id", "seq", "rank", "fit_score")), "seq")
     out = (details.join(why, ["profile_id", "seq"])
            .withColumn("is_remote", remote_flag(join_text("location", "description", "title")))
            .withColumn("rank", F.col("rank").cast("int"))
