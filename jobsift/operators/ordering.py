@@ -57,12 +57,14 @@ def with_file_position(df: DataFrame, file_order: Sequence[str] = ("collected_at
 
     A file's records come from one payload, so numbering inside a file is a window over a
     group no larger than that payload; files are then offset by the running count of the
-    files before them, from a small per-file counts table.
+    files before them. The windowed rows are persisted so that the per-file counts and the
+    numbered rows come from one computation of ``df``; they are already partitioned by
+    ``file_key``, so the join back moves only the per-file offsets (one row per file).
     """
     w = Window.partitionBy(file_key).orderBy(within)
-    local = df.withColumn("_li", F.row_number().over(w) - 1)
-    counts = df.groupBy(*file_order).agg(F.count(F.lit(1)).alias("_cnt"))
+    local = df.withColumn("_li", F.row_number().over(w) - 1).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = local.groupBy(file_key, *[c for c in file_order if c != file_key]).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).select(file_key, "_before")
-    out = local.join(broadcast_if_small(offsets), file_key)
+    out = local.join(offsets, file_key)
     return out.withColumn(name, (F.col("_before") + F.col("_li")).cast("bigint")).drop("_li", "_before")
