@@ -258,3 +258,16 @@ SELECT seq, location_canonical, CASE
     ELSE 'Other / non-Africa' END AS region
 FROM ({CANONICAL_LOCATION_SQL})
 """
+
+LEVELS_SQL = f"""
+SELECT seq, CASE
+    WHEN regexp_matches(t, 'intern|trainee') THEN 'internship'
+    WHEN regexp_matches(t, 'graduate|new grad') THEN 'graduate'
+    WHEN regexp_matches(t, 'junior|jr\\.|jr |entry') THEN 'junior'
+    WHEN regexp_matches(t, 'senior|staff|lead|principal|manager|head of|10\\+ years|10 years|6\\+ years|5 years|5\\+ years') THEN 'senior'
+    WHEN regexp_matches(x, '3\\+ years|3 years|4\\+ years|4 years|mid-level|mid level') THEN 'mid_level'
+    WHEN regexp_matches(x, 'senior|staff|lead|principal|manager|head of|10\\+ years|10 years|6\\+ years|5 years|5\\+ years') THEN 'senior'
+    ELSE 'unknown' END AS level
+FROM (SELECT seq, {norm_sql('title')} AS t,
+             {norm_sql("coalesce(title, '') || ' ' || coalesce(description, '')")} AS x FROM postings)
+"""
