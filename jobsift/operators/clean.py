@@ -82,6 +82,28 @@ def clean_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame
     return parse_deadlines(flag_missing(clean_location(kept))).select(*cols, *CLEAN_ADDED)
 
 
+def duplicate_clusters(posts: DataFrame) -> DataFrame:
+    """Per content key held by two or more posts: the number of copies, of distinct sources,
+    the first post (lowest ``seq``), the first and last collection times and the days
+    between them.
+
+    Every buffer is fixed-width, so the aggregate combines copies in each task before the
+    shuffle; a key holding a third of the table still moves one row per task.
+    """
+    keyed = add_content_key(posts.select("seq", "title", "company", "description", "source", "collected_at"))
+    clusters = keyed.groupBy("content_key").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.count_distinct("source").alias("n_sources"),
+        F.min("seq").alias("first_seq"),
+        F.min("collected_at").alias("first_collected"),
+        F.max("collected_at").alias("last_collected"))
+    spread = F.datediff(F.to_date("last_collected"), F.to_date("first_collected"))
+    return (clusters.filter(F.col("n_copies") > 1)
+            .withColumn("spread_days", spread)
+            .select("content_key", "n_copies", "n_sources", "first_seq", "first_collected",
+                    "last_collected", "spread_days"))
+
+
 def cleaning_summary(posts: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """One row of counts describing a cleaning run over ``posts``."""
     cleaned = cleaned if cleaned is not None else clean_posts(posts)

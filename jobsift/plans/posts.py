@@ -47,6 +47,11 @@ def trusted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_posts(_postings(spark, data_dir))
 
 
+def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content keys held by several posts, with copy and source counts and date spread."""
+    return clean.duplicate_clusters(_postings(spark, data_dir))
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts describing one cleaning run."""
     return clean.cleaning_summary(_postings(spark, data_dir))
@@ -271,3 +276,11 @@ SELECT seq, CASE
 FROM (SELECT seq, {norm_sql('title')} AS t,
              {norm_sql("coalesce(title, '') || ' ' || coalesce(description, '')")} AS x FROM postings)
 """
+
+DUPLICATE_CLUSTERS_SQL = f"""
+SELECT content_key, count(*) AS n_copies, count(DISTINCT source) AS n_sources, min(seq) AS first_seq,
+       min(collected_at) AS first_collected, max(collected_at) AS last_collected,
+       datediff('day', CAST(min(collected_at) AS DATE), CAST(max(collected_at) AS DATE)) AS spread_days
+FROM ({CONTENT_KEY_SQL}) JOIN postings USING (seq)
+GROUP BY content_key HAVING count(*) > 1
+"""

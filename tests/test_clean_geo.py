@@ -114,3 +114,24 @@ def test_infer_level_examples(spark):
                                 ("Jr Developer", ""), ("Engineer", "lead the team"), ("Clerk", "")], "title string, description string")
     got = [r[0] for r in df.select(classify.level_of("title", "description")).collect()]
     assert got == ["internship", "mid_level", "junior", "senior", "unknown"]
+
+
+def test_duplicate_clusters_counts_copies_sources_and_spread(spark):
+    from datetime import datetime
+    schema = "seq bigint, title string, company string, description string, source string, collected_at timestamp"
+    rows = [
+        (1, "Jr. Data Analyst", "Acme", "Work on data.", "remotive", datetime(2026, 7, 1, 9)),
+        (4, "junior data analyst", " ACME ", "Work  on data.", "lever", datetime(2026, 7, 5, 23)),
+        (3, "Junior Data Analyst", "Acme", "work on data.", "remotive", datetime(2026, 7, 2)),
+        (2, "Engineer", "Beta", None, "nested", datetime(2026, 7, 1)),
+        (5, None, None, None, "nested", datetime(2026, 8, 1)),
+        (6, "", "", "", "nested", datetime(2026, 8, 3)),
+    ]
+    got = {r.first_seq: r for r in clean.duplicate_clusters(spark.createDataFrame(rows, schema)).collect()}
+    assert sorted(got) == [1, 5]
+    a = got[1]
+    assert (a.n_copies, a.n_sources, a.spread_days) == (3, 2, 4)
+    assert a.first_collected == datetime(2026, 7, 1, 9) and a.last_collected == datetime(2026, 7, 5, 23)
+    assert a.content_key == "junior data analyst|acme|work on data."
+    # A null post and a blank one share the empty key.
+    assert (got[5].n_copies, got[5].n_sources, got[5].spread_days) == (2, 1, 2)
