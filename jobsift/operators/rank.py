@@ -233,9 +233,10 @@ def why_of() -> Column:
 
 
 def scored_pairs(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 skills: list[str] | None = None) -> DataFrame:
     """All (profile, post) pairs with every signal and ``fit_score``; profiles are normalised."""
-    feats = post_features(posts, as_of, skill_vocabulary(profiles))
+    feats = post_features(posts, as_of, skills if skills is not None else skill_vocabulary(profiles))
     return pair_all(feats, profile_features(profiles), "profile_id", max_broadcast_rows,
                     score=lambda d: pair_signals(d).withColumn("fit_score", fit_of()))
 
@@ -256,13 +257,14 @@ def rank_posts(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_O
     return ranked.select("profile_id", (F.col("_pos") + 1).alias("rank"), "seq", "fit_score")
 
 
-def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date = DEFAULT_AS_OF,
+                skills: list[str] | None = None) -> DataFrame:
     """The best ``k`` posts per profile: ``profile_id, rank, seq, fit_score``.
 
     ``row_number() <= k`` lets Spark keep a partial top-k per task before the shuffle on
     ``profile_id``, so the shuffle moves at most k rows per profile per task.
     """
-    scored = scored_pairs(posts, profiles, as_of).select("profile_id", "seq", "fit_score")
+    scored = scored_pairs(posts, profiles, as_of, skills=skills).select("profile_id", "seq", "fit_score")
     w = Window.partitionBy("profile_id").orderBy(F.desc("fit_score"), F.asc("seq"))
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 

@@ -39,8 +39,9 @@ def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
     # top-k pairs (profiles x k rows) feed the last two. Each is computed once.
     eligible = eligible.persist(StorageLevel.MEMORY_AND_DISK)
     cands = valid_profiles(candidates)
-    top = rank.top_k_pairs(eligible, cands, k, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    why = rank.explain_pairs(top, eligible, cands, as_of)
+    skills = rank.skill_vocabulary(cands)
+    top = rank.top_k_pairs(eligible, cands, k, as_of, skills).persist(StorageLevel.MEMORY_AND_DISK)
+    why = rank.explain_pairs(top, eligible, cands, as_of, skills)
     details = eligible.join(broadcast_if_small(top.select("profile_id", "seq", "rank", "fit_score")), "seq")
     out = (details.join(why, ["profile_id", "seq"])
            .withColumn("is_remote", remote_flag(join_text("location", "description", "title")))
