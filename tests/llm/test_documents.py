@@ -266,6 +266,7 @@ def test_languages(spark, data_dir):
 
 
 def test_quality_scores(spark, data_dir):
+    data_dir = os.path.join(os.path.dirname(data_dir), "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = jobs.quality_scores(spark, data_dir).join(labels, "doc_id").filter("held_out").collect()
     assert sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows)
