@@ -20,7 +20,7 @@ ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}(?:$|[T ])"
 _ISO_FULL = (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?"
              r" ?(Z|[+-]\d{2}(?::?\d{2})?)?$")
 _NUMERIC_DMY = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})$"
-_SLASH_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_NUMERIC_MDY = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})$"
 _DAY_MONTH_YEAR = r"^(\d{1,2}) +([A-Za-z]+)\.?,? +(\d{4})$"
 
 
@@ -90,12 +90,12 @@ def parse_post_date(c: Column | str) -> Column:
     """Parse a post date into UTC wall-clock time.
 
     ISO dates and date-times are shifted to UTC by their offset (none means UTC);
-    ``M/D/Y`` with slashes is month-first, falling back to day-first when month-first is
-    impossible; ``D Month YYYY`` is also read. Anything else gives null.
+    ``M/D/Y`` (with ``/``, ``-`` or ``.``) is month-first, but day-first when the first number
+    exceeds 12; ``D Month YYYY`` is also read. Anything else gives null.
     """
     v = strip(c)
-    p = _SLASH_MDY
-    a, b, y = _int(v, p, 1), _int(v, p, 2), _int(v, p, 3)
+    p = _NUMERIC_MDY
+    a, b, y = _int(v, p, 1), _int(v, p, 3), _int(v, p, 4)
     numeric = F.when(v.rlike(p), F.coalesce(_ymd(y, a, b), _ymd(y, b, a)))
     return (F.when(v == "", F.lit(None).cast("timestamp_ntz"))
             .when(v.rlike(ISO_SHAPE), _iso(v, to_utc=True))

@@ -9,11 +9,13 @@ NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def parse_strict(body: Column) -> Column:
-    """Parse JSON text into a variant; null when it is blank, invalid, or carries text after
-    the closing bracket (``try_parse_json`` alone would accept such trailing text)."""
-    t = F.trim(F.coalesce(body, F.lit("")))
+    """Parse a JSON object or array into a variant; null when the text is blank, invalid, or
+    holds anything besides that one value. ``try_parse_json`` stops after the first value, so
+    the text is parsed as the only element of an array."""
+    t = F.btrim(F.coalesce(body, F.lit("")), F.lit(" \t\r\n"))
     closed = t.rlike(r"(?s)^[\[{].*[\]}]$")
-    return F.when(closed, F.try_parse_json(t))
+    held = F.when(closed, F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))))
+    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
 
 
 def vtype(v: Column) -> Column:

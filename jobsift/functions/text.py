@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,16 +83,10 @@ def title_runs(c: Column) -> Column:
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
 
 
-# Named entities decoded natively, besides numeric ones; '&amp;' is decoded last so that
-# '&amp;lt;' becomes the text '&lt;'.
-NAMED_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", " "),
-    ("&middot;", "·"), ("&copy;", "©"), ("&reg;", "®"), ("&trade;", "™"),
-    ("&ndash;", "–"), ("&mdash;", "—"), ("&hellip;", "…"),
-    ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
-    ("&bull;", "•"), ("&euro;", "€"), ("&pound;", "£"), ("&eacute;", "é"),
-    ("&egrave;", "è"), ("&agrave;", "à"), ("&ccedil;", "ç"), ("&ocirc;", "ô"),
-]
+def _named_entities() -> Column:
+    """Every named HTML entity and its text, as a map; a non-breaking space counts as a space."""
+    known = {f"&{name}": char for name, char in html5.items() if name.endswith(";") and name != "amp;"}
+    return F.from_json(F.lit(json.dumps(known | {"&nbsp;": " "})), "map<string,string>")
 
 
 def _decode_numeric(t: Column, pattern: str, base: int) -> Column:
@@ -105,10 +102,10 @@ def _decode_numeric(t: Column, pattern: str, base: int) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML entities: common named ones, decimal and hex numeric, then '&amp;'."""
-    t = c
-    for ent, ch in NAMED_ENTITIES:
-        t = F.replace(t, F.lit(ent), F.lit(ch))
+    """Decode HTML entities: named, decimal and hex numeric. '&amp;' comes last, so that
+    '&amp;lt;' becomes the text '&lt;'."""
+    named = F.array_distinct(F.regexp_extract_all(c, F.lit("&[A-Za-z][A-Za-z0-9]*;"), F.lit(0)))
+    t = F.aggregate(named, c, lambda acc, m: F.replace(acc, m, F.coalesce(F.try_element_at(_named_entities(), m), m)))
     numeric = _decode_numeric(_decode_numeric(t, r"&#([0-9]{1,7});", 10), r"&#[xX]([0-9a-fA-F]{1,6});", 16)
     t = F.when(t.contains("&#"), numeric).otherwise(t)
     return F.replace(t, F.lit("&amp;"), F.lit("&"))

@@ -51,10 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs "
                            "that write layers or checkpoints")
-    root = tempfile.mkdtemp(prefix="jobsift-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobsift-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_id() -> str:

@@ -84,3 +84,19 @@ def test_collect_keeps_reachable_titled_posts(spark):
     assert "" not in titles
     assert set(titles) == {"Junior Data Analyst", "Developer", "Analyst", "Engineer", "Technician", "Data Analyst"}
     assert all(r.is_opportunity == "" for r in out)
+
+
+def test_json_bodies_hold_one_value(spark):
+    from pyspark.sql import functions as F
+
+    from jobsift.functions.json import parse_strict
+    bodies = ['\n\t{"a": 1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '[1, 2]', '[]', '{"a":1} x', '', None, '7']
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = [r[0] for r in df.select(F.to_json(parse_strict(F.col("b")))).collect()]
+    assert got == ['{"a":1}', None, None, '[1,2]', '[]', None, None, None, None]
+
+
+def test_every_named_entity_is_decoded(spark):
+    from jobsift.functions.text import strip_html_text
+    df = spark.createDataFrame([("<p>&uuml;ber &amp;lt; &Zcaron;&#233;&hearts; &nope; R&amp;D</p>",)], "t string")
+    assert df.select(strip_html_text("t")).first()[0] == "über &lt; Žé♥ &nope; R&D"
