@@ -1,7 +1,7 @@
 """Quality rules whose limits follow the data: quantile sketches per language and source.
 
-Texts with too few words or too much repetition fail at once. The others are judged by four
-shares against fences of their own language and source, taken from KLL sketches. Sketches
+Texts with too few words or too much repetition fail at once. The others are judged by three
+measures against fences of their own language and source, taken from KLL sketches. Sketches
 merge, so a source with few texts uses its language's merged sketch, and a language with few
 texts uses everyone's. All of it is column expressions.
 """
@@ -21,7 +21,7 @@ LEAST_GROUP = 200
 #: How many interquartile ranges beyond the quartiles a share may lie.
 RANGES = 3.0
 #: Added to each fence, so that groups of nearly equal texts reject nothing ordinary.
-SLACK = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.1, "word_length": 2.0}
+SLACK = {"symbol_share": 0.05, "dup_line_share": 0.5, "word_length": 2.0}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _GAPS = " \t\n\x0b\f\r"
@@ -73,7 +73,7 @@ def _shares() -> dict[str, Column]:
     """The measures that fences apply to; a count over nothing is 0."""
     per = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")), F.lit(0.0))
     return {"symbol_share": per("n_symbols", "word_chars"), "dup_line_share": per("n_dup_lines", "_lines"),
-            "repeat_share": per("n_repeat_words", "n_words"), "word_length": per("word_chars", "n_words")}
+            "word_length": per("word_chars", "n_words")}
 
 
 def fences(measured: DataFrame) -> DataFrame:
