@@ -4,9 +4,10 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 quarters. To find such pairs, every distinct set gets two small collections of half keys,
 and each table's key joins one half key of either collection: 10 + 10 half keys of two
 minima each give 100 tables from 40 minima instead of 400. Documents that share a key are
-compared first with one document of that key; only where a key still holds separate groups
-are members compared across them. Work on a large group of copies so stays proportional to
-the group.
+compared first with one document of that key. Where a key still holds separate groups, its
+documents are compared across groups only if they share one of their rarest shingles: sets
+that overlap enough always do, while texts that merely share a common passage seldom do.
+Work on a large group of copies so stays proportional to the group.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MINIMA = 2
 #: give or take 12; pairs that differ in more than these aren't compared in full.
 MOST_DIFFERENT_BITS = 100
 BROADCAST_IDS = 4_000_000
+#: Shingles are counted in this many cells (2 MB) to tell rare from common ones.
+CELL_BITS = 18
 
 _HASHES = 2 * HALF_KEYS * MINIMA
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -89,13 +92,11 @@ def _sizes_fit(a: str, b: str) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {SIMILARITY_PERCENT} * greatest({a}, {b})")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets overlap enough."""
-    spark = docs.sparkSession
-    pairs = stored(pairs, "near_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole shingle sets of the documents in ``ids``: doc_id, shingles."""
+    ids = stored(ids, "near_ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +107,38 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(texts.row, len(found)),
                                                   pa.ListArray.from_arrays(ends, values)], names=["doc_id", "shingles"])
 
-    full = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    return stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(sets, "doc_id long, shingles array<long>"), "near_sets")
+
+
+def _rarest_shingles(full: DataFrame) -> DataFrame:
+    """The shingles of each set of which two sets that overlap enough share at least one.
+
+    All sets are put in one order, rare shingles first. Returns id, key (the shingle), n (the
+    size of the set) and rest (how much of the set this shingle and those after it make up).
+    Any common order gives whole results, so it does no harm that shingles share cells.
+    """
+    cell = F.shiftrightunsigned("shingle", 64 - CELL_BITS).alias("cell")
+    table = full.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().toArrow()
+    times = np.zeros(1 << CELL_BITS, dtype=np.int64)
+    times[table["cell"].to_numpy()] = table["count"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("shingles")):
+                values = shingles.values.to_numpy()
+                n = len(values)
+                take = n - -(-SIMILARITY_PERCENT * n // 100) + 1
+                order = np.lexsort((values, times[values.view(np.uint64) >> np.uint64(64 - CELL_BITS)]))[:take]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(take, doc_id)), pa.array(values[order]), pa.array(np.full(take, n)),
+                     pa.array(n - np.arange(take))], names=["id", "key", "n", "rest"])
+
+    return full.mapInArrow(rarest, "id long, key long, n long, rest long")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets overlap enough."""
     a = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     b = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
 
@@ -126,6 +157,32 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long"), "near_links")
 
 
+def _links_across(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between documents that share a table key but are in different groups so far."""
+    group = F.coalesce("component", "id").alias("group")
+    placed = shared.join(groups, shared.id == groups.node, "left").select("key", "id", group)
+    mixed = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
+    full = _full_sets(docs, placed.join(mixed, "key", "left_semi").select(F.col("id").alias("doc_id")).distinct())
+
+    rare = _rarest_shingles(full)
+    rare = rare.join(groups, rare.id == groups.node, "left").select("key", "id", "n", "rest", group)
+    rare = stored(rare, "near_rare_shingles")
+    counts = rare.groupBy("key", "group").count()
+    main = (counts.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
+                                      F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups"))
+    # A key's largest group isn't compared with itself, only the other documents with all.
+    rare = rare.join(main, "key")
+    x = rare.filter("group <> main").select("key", F.col("id").alias("a"), F.col("group").alias("ga"),
+                                            F.col("n").alias("na"), F.col("rest").alias("ra"))
+    y = rare.select(F.col("key").alias("k"), F.col("id").alias("b"), F.col("group").alias("gb"),
+                    F.col("n").alias("nb"), F.col("rest").alias("rb"), "main")
+    # The first shingle that two sets share leaves at most the smaller rest to have in common.
+    enough = F.expr(f"(100 + {SIMILARITY_PERCENT}) * least(ra, rb) >= {SIMILARITY_PERCENT} * (na + nb)")
+    pairs = x.join(y, (x.key == y.k) & F.expr("ga <> gb and (gb = main or a < b)") & enough)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _confirmed(pairs, full)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that near-duplicate links connect.
 
@@ -154,25 +211,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     likely = _sizes_fit("na", "nb") & (_different_bits("sa", "sb") <= MOST_DIFFERENT_BITS)
     first = (shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
              .join(of("a"), "a").join(of("b"), "b").filter(likely).select("a", "b"))
-    links = _confirmed(first, docs)
+    first = stored(first, "near_pairs")
+    links = _confirmed(first, _full_sets(docs, first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+    links = links.unionByName(_links_across(docs, shared, connected_components(links)))
     groups = connected_components(links)
 
-    # Where a key still holds several groups, compare those outside its largest with the others.
-    placed = (shared.join(groups, shared.id == groups.node, "left")
-              .select("key", "head", "id", F.coalesce("component", "id").alias("group")))
-    counts = placed.groupBy("key", "group").count()
-    main = (counts.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"),
-                                      F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups"))
-    mixed = stored(placed.join(main, "key").join(sketches, F.col("id") == F.col("doc_id")).drop("doc_id"), "near_mixed")
-    x = mixed.filter("group <> main and id <> head").select(
-        "key", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
-    y = mixed.filter("id <> head").select(
-        F.col("key").alias("k"), F.col("id").alias("b"), F.col("group").alias("gb"), F.col("n").alias("nb"),
-        F.col("sketch").alias("sb"))
-    across = x.join(y, (x.key == y.k) & (F.col("ga") != F.col("gb")) & likely)
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_confirmed(across, docs)))
-
     out = member.join(groups, member.class_id == groups.node, "left")
     component = F.coalesce("component", "class_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -206,6 +206,16 @@ def test_near_duplicate_chains_and_short_texts(spark):
     assert near_dedup.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    """Texts of a made-up notice and some words of their own are alike, but few are near copies."""
+    notice = " ".join(f"notice{i}" for i in range(60))
+    texts = [f"{notice} " + " ".join(f"own{n}x{i}" for i in range(14 + n % 5)) for n in range(60)]
+    texts += [texts[7] + " and more", texts[30] + " end", "Again " + texts[30]]
+    rows = near_dedup.near_duplicates(docs_of(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == expected_groups(dict(enumerate(texts)))
+    assert sum(r.kept for r in rows) == 60
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
