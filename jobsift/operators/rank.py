@@ -271,7 +271,7 @@ def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date
 
 def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
                   skills: list[str] | None = None) -> DataFrame:
-    """Add ``why`` to a small set of (profile_id, seq) pairs by recomputing their signals.
+    """The six signals' scores and ``why`` of a small set of (profile_id, seq) pairs.
 
     ``top`` has at most profiles x k rows; it and the profile features are broadcast when
     their counts fit, and post features are computed only for the posts ``top`` names.
@@ -281,4 +281,6 @@ def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of:
     vocab_ = skills if skills is not None else skill_vocabulary(profiles)
     feats = post_features(chosen, as_of, vocab_).join(pairs_wanted, "seq")
     pairs = feats.join(broadcast_if_small(profile_features(profiles)), "profile_id")
-    return pair_signals(pairs).select("profile_id", "seq", why_of().alias("why"))
+    return pair_signals(pairs).select("profile_id", "seq", "skills_score", "role_score", "location_score",
+                                      "level_score", "salary_score", F.col("recency").alias("recency_score"),
+                                      why_of().alias("why"))

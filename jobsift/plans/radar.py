@@ -19,6 +19,9 @@ TOP_COLUMNS = ["profile_id", "rank", "seq", "id", "fit_score", "why", "title", "
                "location_clean", "is_remote", "salary", "url", "opportunity_status",
                "status_uncertainty", "status_why"]
 
+EXPLANATION_COLUMNS = ["profile_id", "rank", "seq", "fit_score", "skills_score", "role_score", "location_score",
+                       "level_score", "salary_score", "recency_score", "why"]
+
 
 def valid_profiles(raw: DataFrame) -> DataFrame:
     """Normalised candidates that pass validation."""
@@ -30,9 +33,9 @@ def classified_trusted(postings: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 
 def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
-                     as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """(matches, excluded): the best ``k`` eligible posts per valid candidate, and the
-    trusted posts left out as ``not_current``."""
+                     as_of: date = AS_OF, columns: list[str] = TOP_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """(matches, excluded): ``columns`` of the best ``k`` eligible posts per valid candidate,
+    and the trusted posts left out as ``not_current``."""
     trusted = classified_trusted(postings, as_of)
     eligible, excluded = classify.split_eligible(trusted)
     # The eligible posts feed the pair scoring, the reasons and the output columns; the
@@ -46,7 +49,7 @@ def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
     out = (details.join(why, ["profile_id", "seq"])
            .withColumn("is_remote", remote_flag(join_text("location", "description", "title")))
            .withColumn("rank", F.col("rank").cast("int"))
-           .select(*TOP_COLUMNS))
+           .select(*columns))
     return out, excluded
 
 
@@ -55,3 +58,10 @@ def top_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     out, _ = top_matches_from(read_table(spark, data_dir, "postings"),
                               read_table(spark, data_dir, "candidates"), k)
     return out
+
+
+def rank_explanations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The rows of ``top_matches`` with the score of every ranking signal, to audit a ranking."""
+    out, _ = top_matches_from(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "candidates"), k,
+                              columns=EXPLANATION_COLUMNS)
+    return out
