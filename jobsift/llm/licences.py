@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.licence_texts import KNOWN, SPELLINGS
 
-_COPYRIGHT = r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: A year, or what a template has in its place.
+_YEAR = r"[\[<{(]?(?:\d{4}|yyyy\b|year\b)"
+#: Words that continue a sentence about copyright; any other capitalised word names a holder.
+_NO_HOLDER = ("notices?|holders?|owners?|licen[cs]es?|laws?|acts?|treaty|interests?|permissions?|protection|statements?|"
+              "disclaimers?|status|infringement|and|or|in|on|of|to|is|are|as|for|with|which|that")
+#: Lines that say who has the copyright, but not wrapped sentences that begin with the word.
+_COPYRIGHT = (r"(?m)^[^\p{L}\n]*(?:"
+              rf"(?i:copyright[ \t:,]*(?:\(c\)|©|{_YEAR})|©|\(c\)[ \t]*{_YEAR}|all rights reserved)"
+              rf"|(?i:copyright)[ \t:]+(?i:by[ \t]+)?(?i:the[ \t]+)?(?!(?i:{_NO_HOLDER})\b)\p{{Lu}})[^\n]*$")
 
 
 def canonical(text: Column) -> Column:
     """The words of a text that tell licences apart, joined by single spaces."""
-    out = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
+    out = F.lower(F.regexp_replace(text, _COPYRIGHT, " "))
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, spelling in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {variant} "), F.lit(f" {spelling} "))

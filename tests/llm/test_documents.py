@@ -265,6 +265,19 @@ def test_licences(spark):
     assert got == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_licences_in_their_usual_form(spark):
+    """Titles and holders don't count, and a wrapped sentence may begin with "copyright"."""
+    text = {n: t for n, t in reversed(KNOWN)}
+    isc = text["ISC"].replace("the above copyright notice", "the above\ncopyright notice")
+    shouted = text["MIT"].upper().replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    # The holders are made up for the test.
+    texts = ["ISC License\n\nCopyright (c) 2020, Some Body\n\n" + isc, isc, "Copyright Some Body, Inc.\n" + shouted,
+             "BSD 3-Clause License\n\nCopyright (c) 2019, Some Body\nAll rights reserved.\n\n" + text["BSD-3-Clause"],
+             "BSD 2-Clause License\n\n(c) 2019 Some Body\n\n" + text["BSD-2-Clause"]]
+    got = {r.doc_id: r.licence for r in licences.scan(docs_of(spark, texts)).collect()}
+    assert got == {0: "ISC", 1: "ISC", 2: "MIT", 3: "BSD-3-Clause", 4: "BSD-2-Clause"}
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     rows = jobs.document_languages(spark, data_dir).join(docs.select("doc_id", "lang"), "doc_id").collect()
