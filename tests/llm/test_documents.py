@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobsift.llm import (compression_quality, jobs, language, licences, merge_automaton, merkle, near_dedup, packing,
@@ -278,6 +279,27 @@ def test_licences_in_their_usual_form(spark):
     assert got == {0: "ISC", 1: "ISC", 2: "MIT", 3: "BSD-3-Clause", 4: "BSD-2-Clause"}
 
 
+def test_whole_licences_and_notices(spark):
+    wanted = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "EPL-1.0", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0"]
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_data", "texts")
+    whole = [open(os.path.join(folder, f"{n}.txt"), encoding="utf-8").read() for n in wanted]
+    lines = {"// SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"], "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+             "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */": ["Apache-2.0", "MIT"],
+             "SPDX-License-Identifier: GPL-2.0 WITH Classpath-exception-2.0": ["GPL-2.0-only"],
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+             "Licensed under the GNU LGPL v2.1 or later.": ["LGPL-2.1-or-later"], "Released under the MPL 2.0": ["MPL-2.0"],
+             "This is not SPDX-License-Identifier: MIT": []}
+    rows = licences.scan(docs_of(spark, whole + [f"Text.\n{x}\nMore." for x in lines])).orderBy("doc_id").collect()
+    assert [r.licence for r in rows[:len(whole)]] == wanted
+    assert [r.notices for r in rows[len(whole):]] == list(lines.values())
+
+
+def test_known_licences_are_told_apart(spark):
+    rows = spark.createDataFrame(KNOWN, "licence string, text string")
+    same = rows.groupBy(licences.canonical(rows.text).alias("words")).agg(F.collect_set("licence").alias("names"))
+    assert [r for r in same.collect() if len(r.names) > 1] == []
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     rows = jobs.document_languages(spark, data_dir).join(docs.select("doc_id", "lang"), "doc_id").collect()
