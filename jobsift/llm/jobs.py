@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import (compression_quality, language, licences, merge_automaton, near_dedup, packing, quality_rules,
-                         substring_dedup, token_store)
+from jobsift.llm import (alignment, collocations, compression_quality, language, licences, merge_automaton, near_dedup,
+                         packing, quality_rules, rank_merging, substring_dedup, token_store)
 from jobsift.llm.tokens import vocabulary_file
 from jobsift.session import run_folder
 from jobsift.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual its links are."""
+    return alignment.align_documents(_table(spark, data_dir, "documents"), vocabulary_file(BYTE_VOCABULARY),
+                                     vocabulary_file(PIECE_VOCABULARY))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it is longer than a model's context."""
+    return rank_merging.count_tokens(_table(spark, data_dir, "documents"), vocabulary_file(WORD_VOCABULARY))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
