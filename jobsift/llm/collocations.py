@@ -29,8 +29,10 @@ COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 
+#: Bytes of text whose words are counted at once.
+WORD_SLICE_BYTES = 4 << 20
 #: Words of text in a shard, and phrases' first words in a range, on average.
-SHARD_WORDS = 2 << 20
+SHARD_WORDS = 1 << 19
 RANGE_WORDS = 1 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -152,7 +154,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            for texts in text_slices(batch.column("text"), 16 << 20):
+            for texts in text_slices(batch.column("text"), WORD_SLICE_BYTES):
                 langs = _lang_hashes(batch.column("lang").slice(texts.row, len(texts.offsets) - 1), known)
                 s = _shard(texts, langs)
                 if not len(s.labels):
@@ -265,7 +267,7 @@ def frequent_phrases(docs: DataFrame, ranges: Ranges, least: int) -> DataFrame:
             for data in batch.column("automaton").to_pylist():
                 parts.append(CountAutomaton.from_bytes(data))
                 size += len(parts[-1].weights)
-                if size > 4 * RANGE_WORDS:
+                if size > 3 * RANGE_WORDS:
                     parts = [united(parts, 1)]
                     size = len(parts[0].weights) // 2
         one = united(parts, least)
