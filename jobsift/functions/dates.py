@@ -102,8 +102,10 @@ def parse_post_date(c: Column | str) -> Column:
             .otherwise(F.coalesce(numeric, _day_month_name(v))))
 
 
-def as_of_ts(as_of: date | datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal for an as-of date (midnight) or date-time."""
+def as_of_ts(as_of: date | datetime | str | Column) -> Column:
+    """A ``timestamp_ntz`` literal for an as-of date (midnight) or date-time; a column stays as it is."""
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, datetime):
         s = as_of.strftime("%Y-%m-%d %H:%M:%S")
     elif isinstance(as_of, date):
@@ -117,7 +119,7 @@ def as_of_date(as_of: date | datetime | str) -> Column:
     return F.to_date(as_of_ts(as_of))
 
 
-def age_days(ts: Column, as_of: date | datetime | str) -> Column:
+def age_days(ts: Column, as_of: date | datetime | str | Column) -> Column:
     """Whole days from ``ts`` to the as-of time, floored (negative for future dates)."""
     micros = F.timestamp_diff("MICROSECOND", ts, as_of_ts(as_of))
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,16 @@ def currency_code(text: Column) -> Column:
     return first_contained(t, vocab.CURRENCY_TOKENS, "")
 
 
-def canonical_location_of(location: Column | str) -> Column:
+def canonical_location_of(location: Column | str, places: Sequence[tuple[str, str]] = ()) -> Column:
     """Canonical place: 'Unknown', 'Remote', 'City, Country', a country, or the title-cased text.
 
-    Cities are tried in gazetteer order (any alias contained), then countries in list order.
+    Cities are tried in gazetteer order (any alias contained), then the caller's ``places``
+    (normalised alias, canonical name), then countries in list order.
     """
     n = norm(location)
     city_pairs = [(a, canon) for canon, aliases, _ in vocab.CITIES for a in aliases]
     country_pairs = [(c, c.title()) for c in vocab.COUNTRIES]
-    named = first_contained(n, city_pairs + country_pairs)
+    named = first_contained(n, [*city_pairs, *places, *country_pairs])
     return (F.when(n == "", F.lit("Unknown"))
             .when(contains_any(n, vocab.REMOTE_WORDS), F.lit("Remote"))
             .otherwise(F.coalesce(named, title_runs(strip(location)))))

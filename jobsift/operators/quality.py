@@ -65,7 +65,7 @@ def _validity_measures(df: DataFrame) -> list[Column]:
     return out
 
 
-def _measures(df: DataFrame, as_of: date) -> list[Column]:
+def _measures(df: DataFrame, as_of: date | Column) -> list[Column]:
     """Aggregate expressions behind every dimension."""
     present = [c for c in vocab.QUALITY_COLUMNS if c in df.columns]
     out = [F.count(F.lit(1)).alias("rows"),
@@ -117,8 +117,10 @@ def grade_of(overall: Column) -> Column:
     return out.otherwise(F.lit("F"))
 
 
-def scorecard(df: DataFrame, by: list[str] | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The five dimensions, ``overall`` and ``grade`` per group of ``by`` (one row without)."""
+def scorecard(df: DataFrame, by: list[str] | None = None, as_of: date | Column = DEFAULT_AS_OF) -> DataFrame:
+    """The five dimensions, ``overall`` and ``grade`` per group of ``by`` (one row without).
+
+    ``as_of`` may be a column, for post ages up to another time in each row."""
     by = by or []
     measures = df.groupBy(*by).agg(*_measures(df, as_of)) if by else df.agg(*_measures(df, as_of))
     dims = measures.select(*by, "rows", *_dimensions(measures.columns))
@@ -130,6 +132,19 @@ def scorecard(df: DataFrame, by: list[str] | None = None, as_of: date = DEFAULT_
             .withColumn("grade", grade_of(F.col("overall"))))
 
 
+def weekly_scorecard(df: DataFrame, source: str = "source", at: str = "collected_at") -> DataFrame:
+    """The scorecard of each source's rows of each week, and how ``overall`` changed.
+
+    A week begins on Monday; rows belong to the week of ``at``, however late they came. Post
+    ages count up to the week's end. ``change`` compares with the source's latest earlier week
+    that has rows, and is null for its first.
+    """
+    week = F.to_date(F.date_trunc("week", at))
+    card = scorecard(df.withColumn("week", week), [source, "week"], F.date_add("week", 7).cast("timestamp_ntz"))
+    before = F.lag("overall").over(Window.partitionBy(source).orderBy("week"))
+    return card.select(source, "week", "rows", *SCORE_COLUMNS, round_half_up(F.col("overall") - before, 3).alias("change"))
+
+
 def validity_rates(df: DataFrame) -> DataFrame:
     """Pass rate of each format check among non-blank values, and their mean."""
     m = df.agg(F.count(F.lit(1)).alias("rows"), *_validity_measures(df))
@@ -178,7 +193,7 @@ def freshness(df: DataFrame, as_of: date = DEFAULT_AS_OF, max_age: int = vocab.F
     share = (F.when(F.col("rows") == 0, F.lit(1.0)).when(F.col("parsed") == 0, F.lit(0.0))
              .otherwise(F.col("fresh") / F.col("parsed")))
     return m.select("parsed", "fresh", round_half_up(share, 3).alias("freshness"),
-                    F.when(F.col("parsed") > 0, F.floor(F.col("_median")).cast("bigint")).alias("median_age"))
+                    F.when(F.col("parsed") > 0, F.col("_median").cast("bigint")).alias("median_age"))
 
 
 def issues(card: DataFrame, threshold: float = vocab.QUALITY_PASS) -> DataFrame:

@@ -6,6 +6,7 @@ profile-side lists are prepared once on each side; the pair step only combines t
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,9 @@ from jobsift.functions.dates import age_days, parse_post_date
 from jobsift.functions.numbers import round_half_up
 from jobsift.functions.text import is_blank, join_text, norm
 from jobsift.operators.classify import DEFAULT_AS_OF, level_of
+from jobsift.operators.contained import with_contained_terms
 from jobsift.operators.geo import canonical_location_of
-from jobsift.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, pair_all
+from jobsift.operators.joins import pair_all
 from jobsift.operators.ordering import with_position
 from jobsift.operators.profiles import levels_or_default
 
@@ -43,40 +45,32 @@ def post_signals(posts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
             .withColumn("recency", recency_of(F.col("age_days"))))
 
 
-MAX_SKILL_VOCAB = 20_000
+def skill_vocabulary(profiles: DataFrame, column: str = "skills") -> DataFrame:
+    """The distinct normalised items of a list column over all profiles, as ``term``."""
+    return profiles.select(F.explode(F.transform(column, lambda s: norm(s))).alias("term")).filter("term <> ''").distinct()
 
 
-def skill_vocabulary(profiles: DataFrame, max_size: int = MAX_SKILL_VOCAB) -> list[str] | None:
-    """Distinct normalised skills over all profiles, sorted; None when there are more than
-    ``max_size`` (then each pair tests its skills against the post text directly)."""
-    distinct = profiles.select(F.explode(F.transform("skills", lambda s: norm(s))).alias("s")).distinct()
-    if distinct.count() > max_size:
-        return None
-    return sorted(r.s for r in distinct.collect())
-
-
-def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: list[str] | None = None) -> DataFrame:
+def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: DataFrame | None = None,
+                  places: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """The post-side inputs of every signal, keyed by ``seq``.
 
-    With a skill vocabulary, each post is matched against it once (``p_skills``) and the
-    text itself never enters the pair join; without one, ``p_text`` is kept for pairs.
+    ``skills`` are the terms to look for (see :func:`skill_vocabulary`); each post is matched
+    with them once. ``places`` are more place aliases (see ``canonical_location_of``).
     """
     df = post_signals(posts.select("seq", "title", "description", "location", "salary",
                                    "source_post_date"), as_of)
     df = df.select(
         "seq",
         norm(join_text("title", "description")).alias("p_text"),
-        canonical_location_of("location").alias("p_canon"),
+        canonical_location_of("location", places).alias("p_canon"),
         level_of("title", "description").alias("p_level"),
-        role_tokens(F.col("title")).alias("p_title_tokens"),
+        F.array_sort(role_tokens(F.col("title"))).alias("p_title_tokens"),
         "salary_score", "age_days", "recency",
     ).withColumn("p_canon_norm", norm("p_canon")).withColumn(
         "p_remote", (F.col("p_canon") == "Remote") | F.col("p_text").contains("remote"))
     if skills is None:
-        return df.withColumn("p_skills", F.lit(None).cast("array<string>"))
-    vocab_arr = F.array(*[F.lit(x) for x in skills]).cast("array<string>")
-    return (df.withColumn("p_skills", F.filter(vocab_arr, lambda x: F.instr(F.col("p_text"), x) > 0))
-            .withColumn("p_text", F.lit(None).cast("string")))
+        return df.withColumn("p_skills", F.array().cast("array<string>"))
+    return with_contained_terms(df, skills, "p_text", "p_skills")
 
 
 UNROLL = 4
@@ -84,8 +78,8 @@ SKILL_UNROLL = 8
 TOKEN_UNROLL = 6
 
 
-def profile_features(profiles: DataFrame) -> DataFrame:
-    """The profile-side inputs of every signal, from normalised profiles.
+def profile_features(profiles: DataFrame, *more: Column) -> DataFrame:
+    """The profile-side inputs of every signal, from normalised profiles, and ``more`` columns.
 
     Besides the lists, it prepares the skill norms and the reason text for each target
     role, so the pair step neither normalises text nor builds these strings per pair.
@@ -102,23 +96,21 @@ def profile_features(profiles: DataFrame) -> DataFrame:
         F.transform("target_roles", lambda t: role_tokens(t)).alias("c_target_tokens"),
         F.transform("target_roles", lambda t: F.concat(F.lit("similar to target role: "), t)).alias("c_role_reasons"),
         levels_or_default(F.col("preferred_levels"), F.col("career_stage")).alias("c_levels"),
+        *more,
     )
 
 
 def _hit_count() -> Column:
     """How many profile skills the post has, each profile skill counted once.
 
-    With a vocabulary, each of the first ``SKILL_UNROLL`` skill norms is looked up in the
-    post's matched vocabulary (no lambda); longer lists use a per-skill filter. Without a
-    vocabulary, each skill is searched in the post text."""
+    Each of the first ``SKILL_UNROLL`` skill norms is looked up in the post's skills (no
+    lambda); longer lists use a per-skill filter."""
     few = None
     for i in range(1, SKILL_UNROLL + 1):
         hit = F.coalesce(F.array_contains("p_skills", F.try_element_at("c_skills_norm", F.lit(i))), F.lit(False))
         few = hit.cast("int") if few is None else few + hit.cast("int")
     many = F.size(F.filter("c_skills_norm", lambda s: F.array_contains(F.col("p_skills"), s)))
-    by_text = F.size(F.filter("c_skills_norm", lambda s: F.instr(F.col("p_text"), s) > 0))
-    return (F.when(F.col("p_skills").isNull(), by_text)
-            .when(F.size("c_skills_norm") > SKILL_UNROLL, many).otherwise(few))
+    return F.when(F.size("c_skills_norm") > SKILL_UNROLL, many).otherwise(few)
 
 
 def _role_score_of(tokens: Column) -> Column:
@@ -199,9 +191,7 @@ def skills_reason() -> Column:
     pairs = F.arrays_zip(F.col("c_skills").alias("s"), F.col("c_skills_norm").alias("n"))
     many = F.array_join(F.transform(F.filter(pairs, lambda e: F.array_contains(F.col("p_skills"), e["n"])),
                                     lambda e: e["s"]), ", ")
-    by_text = F.filter("c_skills", lambda s: F.instr(F.col("p_text"), norm(s)) > 0)
-    matched = (F.when(F.col("p_skills").isNull(), F.array_join(by_text, ", "))
-               .when(F.size("c_skills") > SKILL_UNROLL, many).otherwise(few))
+    matched = F.when(F.size("c_skills") > SKILL_UNROLL, many).otherwise(few)
     return (F.when(F.col("skills_score") > 0, F.concat(F.lit("matches your skills: "), matched))
             .otherwise(F.lit("no listed skills found in the post")))
 
@@ -232,12 +222,10 @@ def why_of() -> Column:
         F.when(F.col("age_days") <= 30, F.lit("posted recently")))
 
 
-def scored_pairs(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                 skills: list[str] | None = None) -> DataFrame:
+def scored_pairs(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """All (profile, post) pairs with every signal and ``fit_score``; profiles are normalised."""
-    feats = post_features(posts, as_of, skills if skills is not None else skill_vocabulary(profiles))
-    return pair_all(feats, profile_features(profiles), "profile_id", max_broadcast_rows,
+    feats = post_features(posts, as_of, skill_vocabulary(profiles)).drop("p_text")
+    return pair_all(feats, profile_features(profiles), "profile_id",
                     score=lambda d: pair_signals(d).withColumn("fit_score", fit_of()))
 
 
@@ -257,30 +245,52 @@ def rank_posts(posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_O
     return ranked.select("profile_id", (F.col("_pos") + 1).alias("rank"), "seq", "fit_score")
 
 
-def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date = DEFAULT_AS_OF,
-                skills: list[str] | None = None) -> DataFrame:
-    """The best ``k`` posts per profile: ``profile_id, rank, seq, fit_score``.
+#: What a post's fit depends on, whoever the profile is.
+GROUP_FEATURES = ["p_canon", "p_canon_norm", "p_level", "p_title_tokens", "p_skills", "p_remote", "salary_score", "recency"]
 
-    ``row_number() <= k`` lets Spark keep a partial top-k per task before the shuffle on
-    ``profile_id``, so the shuffle moves at most k rows per profile per task.
-    """
-    scored = scored_pairs(posts, profiles, as_of, skills=skills).select("profile_id", "seq", "fit_score")
-    w = Window.partitionBy("profile_id").orderBy(F.desc("fit_score"), F.asc("seq"))
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
+def best_posts(features: DataFrame, profiles: DataFrame, depth: int, score: Callable[[DataFrame], DataFrame],
+               fits: Sequence[str] = ("fit_score",), also: Sequence[str] = ()) -> DataFrame:
+    """The best ``depth`` posts of each profile by each of ``fits``, without scoring every pair.
 
-def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF,
-                  skills: list[str] | None = None) -> DataFrame:
-    """The six signals' scores and ``why`` of a small set of (profile_id, seq) pairs.
-
-    ``top`` has at most profiles x k rows; it and the profile features are broadcast when
-    their counts fit, and post features are computed only for the posts ``top`` names.
+    Posts of equal features (GROUP_FEATURES and ``also``) fit a profile equally well, so they
+    form a group, of which the ``depth`` lowest ``seq`` can matter. ``score`` adds ``fits`` to
+    pairs of group and profile. A post among the best ``depth`` is in one of the best ``depth``
+    groups, ordered by fit and first ``seq``. Both limits apply in each task before its rows
+    are shuffled. Returns profile_id, ranking (the name of the fit), rank, seq, fit.
+    """
+    keys = [*GROUP_FEATURES, *also]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+    groups = (features.select("seq", *keys).withColumn("_n", first).filter(F.col("_n") <= depth)
+              .groupBy(*keys).agg(F.array_sort(F.collect_list("seq")).alias("seqs")))
+    named = F.explode(F.array(*[F.struct(F.lit(f).alias("ranking"), F.col(f).alias("fit")) for f in fits])).alias("_f")
+    pairs = pair_all(groups, profiles, "profile_id", score=lambda d: score(d).select("profile_id", "seqs", named))
+    pairs = pairs.select("profile_id", "_f.ranking", "_f.fit", "seqs", F.get("seqs", F.lit(0)).alias("_seq"))
+    for posts in (False, True):
+        if posts:
+            pairs = pairs.select("profile_id", "ranking", "fit", F.explode("seqs").alias("_seq"))
+        order = Window.partitionBy("profile_id", "ranking").orderBy(F.desc("fit"), "_seq")
+        pairs = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= depth)
+    return pairs.select("profile_id", "ranking", "rank", F.col("_seq").alias("seq"), "fit")
+
+
+def top_k_pairs(posts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The best ``k`` posts per profile: ``profile_id, rank, seq, fit_score``."""
+    features = post_features(posts, as_of, skill_vocabulary(profiles))
+    best = best_posts(features, profile_features(profiles), k, lambda d: pair_signals(d).withColumn("fit_score", fit_of()))
+    return best.select("profile_id", "rank", "seq", F.col("fit").alias("fit_score"))
+
+
+def explain_pairs(top: DataFrame, posts: DataFrame, profiles: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The fit, the six signals' scores and ``why`` of given (profile_id, seq) pairs.
+
+    Features are prepared only for the posts that ``top`` names, so the work grows with the
+    pairs asked for, not with all of them. Pairs whose post or profile is unknown give no row.
     """
-    pairs_wanted = broadcast_if_small(top.select("profile_id", "seq"))
-    chosen = posts.join(broadcast_if_small(top.select("seq").distinct()), "seq")
-    vocab_ = skills if skills is not None else skill_vocabulary(profiles)
-    feats = post_features(chosen, as_of, vocab_).join(pairs_wanted, "seq")
-    pairs = feats.join(broadcast_if_small(profile_features(profiles)), "profile_id")
+    wanted = top.select("profile_id", "seq")
+    chosen = posts.join(wanted.select("seq"), "seq", "left_semi")
+    pairs = (post_features(chosen, as_of, skill_vocabulary(profiles)).drop("p_text").join(wanted, "seq")
+             .join(profile_features(profiles), "profile_id"))
     return pair_signals(pairs).select("profile_id", "seq", "skills_score", "role_score", "location_score",
                                       "level_score", "salary_score", F.col("recency").alias("recency_score"),
-                                      why_of().alias("why"))
+                                      fit_of().alias("fit_score"), why_of().alias("why"))

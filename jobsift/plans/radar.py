@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import join_text
 from jobsift.operators import classify, clean, profiles, rank
 from jobsift.operators.geo import remote_flag
-from jobsift.operators.joins import broadcast_if_small
 from jobsift.sources.tables import read_table
 
 AS_OF = date(2026, 8, 8)
@@ -38,14 +37,13 @@ def top_matches_from(postings: DataFrame, candidates: DataFrame, k: int = 10,
     and the trusted posts left out as ``not_current``."""
     trusted = classified_trusted(postings, as_of)
     eligible, excluded = classify.split_eligible(trusted)
-    # The eligible posts feed the pair scoring, the reasons and the output columns; the
-    # top-k pairs (profiles x k rows) feed the last two. Each is computed once.
+    # The eligible posts feed the scoring, the reasons and the output columns; the best pairs
+    # (profiles x k rows) feed the last two. Each is computed once.
     eligible = eligible.persist(StorageLevel.MEMORY_AND_DISK)
     cands = valid_profiles(candidates)
-    skills = rank.skill_vocabulary(cands)
-    top = rank.top_k_pairs(eligible, cands, k, as_of, skills).persist(StorageLevel.MEMORY_AND_DISK)
-    why = rank.explain_pairs(top, eligible, cands, as_of, skills)
-    details = eligible.join(broadcast_if_small(top.select("profile_id", "seq", "rank", "fit_score")), "seq")
+    top = rank.top_k_pairs(eligible, cands, k, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    why = rank.explain_pairs(top, eligible, cands, as_of).drop("fit_score")
+    details = eligible.join(top, "seq")
     out = (details.join(why, ["profile_id", "seq"])
            .withColumn("is_remote", remote_flag(join_text("location", "description", "title")))
            .withColumn("rank", F.col("rank").cast("int"))
