@@ -199,7 +199,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = facts.filter("content is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"))
     member = facts.select("doc_id", "n_shingles", "content").join(classes, "content", "left")
     member = stored(member.withColumn("class_id", F.coalesce("class_id", "doc_id")).drop("content"), "near_classes")
-    single = facts.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # Each row becomes a hundred keys below, so the rows are dealt to all tasks before.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    single = (facts.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+              .repartition(tasks, "doc_id"))
 
     tables = F.expr("flatten(transform(left, (x, i) -> transform(right, (y, j) -> xxhash64(x, y, i, j))))")
     keys = single.select(F.col("doc_id").alias("id"), F.explode(tables).alias("key"))

@@ -96,8 +96,11 @@ class PieceEncoder:
 
     def _pieces(self, text: str) -> list[str] | None:
         """Parts of a text that the vocabulary never joins; None if that can't be told cheaply."""
-        if "<" in text and any(s in text for s in self._specials):
-            return None
+        if "<" in text:
+            # Lowering a text may bring out the name of a special token that it doesn't hold.
+            low = text.lower()
+            if any(s in low for s in self._specials):
+                return None
         if self._by_word:
             if _PYTHON_GAPS.search(text):
                 return None

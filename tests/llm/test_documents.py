@@ -26,7 +26,7 @@ WORD = re.compile("[^\x20\x09-\x0D]+")
 #: Made up for the test: nulls, emptiness, odd white space, special tokens, other scripts.
 ODD_TEXTS = [None, "", " \n\t ", "a", "one two  three\n\nfour", "It's  a 'll test\n x", "<|endoftext|> ends <b>",
              "İstanbul ΣΑΣ é é", "don'tx I'M 12ab34 €5 ½ 日本語", "x\x1cy a 　 b", "aaaaaaa aaaa !!!??",
-             " lead", "trail ", "word\r\nword", "\x00 zero"]
+             " lead", "trail ", "See <|ENDOFTEXT|> here", "<|EndOfText|>", "word\r\nword", "\x00 zero"]
 
 
 @pytest.fixture(scope="module")
