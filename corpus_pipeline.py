@@ -18,16 +18,31 @@ from jobsift.sources.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _aside(docs: DataFrame) -> dict[str, str]:
+    """Names for all columns but doc_id and text that no operator uses for its own results."""
+    return {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+
+
+def _restored(docs: DataFrame, own: dict[str, str], columns: list[str]) -> DataFrame:
+    return docs.select("doc_id", "text", *[F.col(name).alias(c) for c, name in own.items()]).select(*columns)
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break the quality rules of their language and source."""
-    return quality_rules.judge(quality_rules.stored_measures(docs)).filter("kept").select(*docs.columns)
+    """Drop documents that break the quality rules of their language and source.
+
+    Only the rules' counts are stored on the way, not the texts. Rows without a doc_id stay.
+    """
+    facts = quality_rules.stored_measures(docs.select("doc_id", "text", "lang", "source"), without=["text"])
+    failed = quality_rules.judge(facts).filter("not kept").select("doc_id")
+    return docs.join(failed, "doc_id", "left_anti").select(*docs.columns)
 
 
 def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or a recognisable language; set ``lang`` to what the text says."""
-    named = language.identify(docs, language.train(docs))
+    own = _aside(docs)
+    named = language.identify(docs.withColumnsRenamed(own), language.train(docs))
     sure = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return named.filter(sure).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return _restored(named.filter(sure).withColumn(own["lang"], F.col("lang_pred")), own, docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +53,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    cleaned = substring_dedup.remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    own = _aside(docs)
+    cleaned = substring_dedup.remove_repeated_passages(docs.withColumnsRenamed(own)).filter("n_removed = 0 or n_removed < n_words")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return _restored(cleaned.withColumn(own["n_chars"], length), own, docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
