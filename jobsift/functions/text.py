@@ -85,30 +85,25 @@ def title_runs(c: Column) -> Column:
 
 def _named_entities() -> Column:
     """Every named HTML entity and its text, as a map; a non-breaking space counts as a space."""
-    known = {f"&{name}": char for name, char in html5.items() if name.endswith(";") and name != "amp;"}
+    known = {f"&{name}": char for name, char in html5.items() if name.endswith(";")}
     return F.from_json(F.lit(json.dumps(known | {"&nbsp;": " "})), "map<string,string>")
 
 
-def _decode_numeric(t: Column, pattern: str, base: int) -> Column:
-    matches = F.array_distinct(F.regexp_extract_all(t, F.lit(pattern), 0))
+_ENTITY = "&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
 
-    def decode(acc, m):
-        digits = F.regexp_extract(m, pattern, 1)
-        code = F.conv(digits, base, 16)
-        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        return F.replace(acc, m, F.coalesce(char, m))
 
-    return F.aggregate(matches, t, decode)
+def decode_entities(c: Column) -> Column:
+    """Decode HTML entities: named, decimal and hex numeric. Each is decoded once, where it
+    stands, so that '&amp;lt;' becomes the text '&lt;'. Unknown ones stay as they are."""
+    parts = F.regexp_extract_all(c, F.lit(f"(?s)({_ENTITY}|&|[^&]+)"), F.lit(1))
 
+    def decoded(part: Column) -> Column:
+        decimal, hexadecimal = F.regexp_extract(part, "^&#([0-9]+);", 1), F.regexp_extract(part, "^&#[xX]([0-9a-fA-F]+);", 1)
+        code = F.when(decimal != "", F.conv(decimal, 10, 16)).when(hexadecimal != "", hexadecimal)
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return F.when(part.rlike(f"^{_ENTITY}$"), F.coalesce(F.try_element_at(_named_entities(), part), char, part)).otherwise(part)
 
-def decode_entities(c: Column) -> Column:
-    """Decode HTML entities: named, decimal and hex numeric. '&amp;' comes last, so that
-    '&amp;lt;' becomes the text '&lt;'."""
-    named = F.array_distinct(F.regexp_extract_all(c, F.lit("&[A-Za-z][A-Za-z0-9]*;"), F.lit(0)))
-    t = F.aggregate(named, c, lambda acc, m: F.replace(acc, m, F.coalesce(F.try_element_at(_named_entities(), m), m)))
-    numeric = _decode_numeric(_decode_numeric(t, r"&#([0-9]{1,7});", 10), r"&#[xX]([0-9a-fA-F]{1,6});", 16)
-    t = F.when(t.contains("&#"), numeric).otherwise(t)
-    return F.replace(t, F.lit("&amp;"), F.lit("&"))
+    return F.array_join(F.transform(parts, decoded), "")
 
 
 def strip_html_text(c: Column | str) -> Column:

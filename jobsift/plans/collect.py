@@ -11,6 +11,7 @@ from jobsift.operators import geo
 from jobsift.operators.normalise import STRUCTURED_COLUMNS, map_fields, normalise_posts, unify_salary
 from jobsift.operators.ordering import with_file_position
 from jobsift.sources import feeds
+from jobsift.sources.layers import write_apart
 from jobsift.sources.tables import read_table
 
 
@@ -48,11 +49,17 @@ def collection_summary_from(files: DataFrame, kept: DataFrame | None = None) ->
 
 
 def feed_dir_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.records_as_json(feeds.read_feed_records(_files(spark, data_dir), ["file_id"]))
+    """One row per native record of the landed files; unreadable files are listed apart."""
+    files = _files(spark, data_dir)
+    write_apart(feeds.unreadable_files(files), "unreadable_files")
+    return feeds.records_as_json(feeds.read_feed_records(files, ["file_id"]))
 
 
 def json_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.records_as_json(feeds.read_export_records(_files(spark, data_dir), ["file_id"]))
+    """One row per record of users' exports; unreadable exports are listed apart."""
+    files = _files(spark, data_dir)
+    write_apart(feeds.unreadable_files(files), "unreadable_exports")
+    return feeds.records_as_json(feeds.read_export_records(files, ["file_id"]))
 
 
 def remotive_posts(spark: SparkSession, data_dir: str) -> DataFrame:

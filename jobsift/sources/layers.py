@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.session import new_run_id
+from jobsift.session import new_run_id, shared_root
+
+
+def layer_root(spark: SparkSession, name: str) -> str:
+    """The folder of the layer called ``name`` in the session's shared folder."""
+    return f"{shared_root(spark)}/jobsift/layers/{name}"
+
+
+def write_apart(df: DataFrame, name: str) -> None:
+    """Write what a job leaves out of its result as a new run of the layer called ``name``."""
+    write_run(df, layer_root(df.sparkSession, name))
 
 
 def mark_committed(spark: SparkSession, root: str, **parts: str) -> None:

@@ -19,6 +19,12 @@ def test_norm_and_title_case(spark):
     assert out[2].t == "Port-Harcourt (Hq)"
 
 
+def test_entities_are_decoded_once(spark):
+    cases = {"&#38;amp;": "&amp;", "&AMP;lt; &lt;": "&lt; <", "&amp;#60;": "&#60;", "a&b &#x41;&#65; &; &nope;": "a&b AA &; &nope;"}
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    assert col_values(df.select(text.strip_html_text("v")), 0) == list(cases.values())
+
+
 def test_strip_html(spark):
     df = spark.createDataFrame([("<p>Use <strong>SQL</strong>.</p>",), ("Fish &amp;lt; chips &#8364;5 &quot;ok&quot;",),
                                 ("plain   text\n here",), (None,)], "v string")
