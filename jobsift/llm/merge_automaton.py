@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -108,20 +109,25 @@ class WordTokenizer:
         self._special = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")")
         self._bytes = byte_symbols()
         self._memory = memory
-        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._known: dict[str, bytes] = {}
+        self._labels = {i: t for t, i in (model["vocab"] | self._specials).items()}
 
-    def _spell(self, text: str) -> tuple[bytes, bytes]:
-        """Ids and token names, joined, of a text without special tokens."""
+    def _spell(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
         text = "".join(c.lower() for c in unicodedata.normalize("NFC", text))
         tokens = [t for word in self._words.findall(text)
                   for t in self.automaton.encode(word.encode().decode("latin-1").translate(self._bytes))]
-        return ids_bytes([self.automaton.ids[t] for t in tokens]), " ".join(tokens).encode()
+        return ids_bytes([self.automaton.ids[t] for t in tokens])
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids as little-endian unsigned 32-bit bytes, and the decoded text in UTF-8."""
+    def decode(self, ids: bytes) -> str:
+        """The labels of the arcs that ids (as :meth:`encode` gives them) stand for, joined by spaces."""
+        return " ".join(map(self._labels.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 32-bit bytes."""
         text = text or ""
         if "<" in text and self._special.search(text):
-            parts = [(ids_bytes([self._specials[p]]), p.encode()) if p in self._specials else self._spell(p)
+            parts = [ids_bytes([self._specials[p]]) if p in self._specials else self._spell(p)
                      for p in self._special.split(text) if p]
         elif _PYTHON_GAPS.search(text):
             parts = [self._spell(text)]
@@ -141,7 +147,7 @@ class WordTokenizer:
                     if p not in known:
                         known[p] = self._spell(p)
                 parts = [known[p] for p in pieces]
-        return b"".join([p[0] for p in parts]), b" ".join([p[1] for p in parts if p[1]])
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=1)
@@ -162,10 +168,10 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             n, ids, decoded = [], [], []
             for text in batch.column("text"):
-                a, b = tokenizer.encode(text.as_py())
-                n.append(len(a) // 4)
-                ids.append(hashlib.sha256(a).hexdigest())
-                decoded.append(hashlib.sha256(b).hexdigest())
+                found = tokenizer.encode(text.as_py())
+                n.append(len(found) // 4)
+                ids.append(hashlib.sha256(found).hexdigest())
+                decoded.append(hashlib.sha256(tokenizer.decode(found).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
