@@ -21,7 +21,7 @@ from jobsift.llm.arrays import Texts, Words, mix, text_slices, window_hashes, wo
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
-#: Cells of each sketch row: eight for every expected anchor, and at most 2**27. The merged
+#: Cells of each sketch row: four for every expected anchor, and at most 2**27. The merged
 #: rows keep one bit a cell, so at most 32 MB are broadcast. A larger corpus fills the cells
 #: further, which lets more windows through to the exact grouping and changes no result.
 MOST_CELLS = 1 << 27
@@ -62,7 +62,7 @@ def _cells(anchors: np.ndarray, row: int, cells: int) -> np.ndarray:
 def anchor_sketch(docs: DataFrame, size: int = WINDOW_WORDS) -> tuple[int, list[bytes]]:
     """Cells a row, and per row a bit for every cell that counts two anchors or more."""
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(MOST_CELLS, 1 << max(16, int(length * 8 // (6 * 22)).bit_length()))
+    cells = min(MOST_CELLS, 1 << max(16, int(length * 4 // (6 * 22)).bit_length()))
     block = min(BLOCK_CELLS, cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +134,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, size: int = WINDOW_WO
 
     found = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
         candidates, "value long, check int, doc_id long, at int")
-    first = (found.groupBy("value", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-             .filter("first_id < last_id").drop("last_id"))
+    first = found.groupBy("value", "check").agg(F.min("doc_id").alias("first_id"))
     return found.join(first, ["value", "check"]).filter("doc_id > first_id").select("doc_id", "at")
 
 
