@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import vocab
+from jobsift.operators.contained import with_contained_terms
 from jobsift.functions.text import (contains_any, first_contained, has_word, join_text, norm,
                                     strip, title_runs)
 
@@ -41,6 +42,24 @@ def canonical_location_of(location: Column | str, places: Sequence[tuple[str, st
             .otherwise(F.coalesce(named, title_runs(strip(location)))))
 
 
+def with_canonical_place(df: DataFrame, places: DataFrame, location: str = "location", out: str = "canonical") -> DataFrame:
+    """Add ``out``: the canonical place of ``location`` by a table of places of any size.
+
+    ``places`` has position (unique), name (part of a location in lower case) and canonical.
+    The first name by position that a location contains decides; 'Unknown', 'Remote' and the
+    title-cased text are as in :func:`canonical_location_of`. Each spelling is looked up once.
+    """
+    names = places.filter("name <> ''")
+    spellings = df.select(norm(location).alias("_spelling")).distinct()
+    found = with_contained_terms(spellings, names.select(F.col("name").alias("term")).distinct(), "_spelling", "_names", "_spelling")
+    first = (found.select("_spelling", F.explode("_names").alias("name")).join(names, "name")
+             .groupBy("_spelling").agg(F.min_by("canonical", "position").alias("_place")))
+    n = F.col("_spelling")
+    place = (F.when(n == "", F.lit("Unknown")).when(contains_any(n, vocab.REMOTE_WORDS), F.lit("Remote"))
+             .otherwise(F.coalesce("_place", title_runs(strip(location)))))
+    return df.withColumn("_spelling", norm(location)).join(first, "_spelling", "left").withColumn(out, place).drop("_spelling", "_place")
+
+
 REGION_BY_CITY = {canon: region for canon, _, region in vocab.CITIES}
 
 

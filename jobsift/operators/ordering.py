@@ -50,6 +50,22 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], partition_by:
             .drop("_mid", "_pid", "_li", "_before", "_first"))
 
 
+def with_running_total(df: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in ``order_by``.
+
+    ``order_by`` must be a total order. Each range of rows is summed in its own task; only one
+    sum per range is ordered in a single task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    sums = sums.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0))).join(F.broadcast(sums), "_range")
+            .withColumn(name, F.col(name) + F.col("_earlier")).drop("_range", "_earlier"))
+
+
 def with_file_position(df: DataFrame, file_order: Sequence[str] = ("collected_at", "file_id"),
                        file_key: str = "file_id", within: str = "pos", name: str = "position") -> DataFrame:
     """Add ``name``: the row's 0-based position over all rows ordered by file, then by
@@ -64,7 +80,6 @@ def with_file_position(df: DataFrame, file_order: Sequence[str] = ("collected_at
     w = Window.partitionBy(file_key).orderBy(within)
     local = df.withColumn("_li", F.row_number().over(w) - 1).persist(StorageLevel.MEMORY_AND_DISK)
     counts = local.groupBy(file_key, *[c for c in file_order if c != file_key]).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).select(file_key, "_before")
+    offsets = with_running_total(counts, file_order, "_cnt", "_before").select(file_key, "_before")
     out = local.join(offsets, file_key)
     return out.withColumn(name, (F.col("_before") + F.col("_li")).cast("bigint")).drop("_li", "_before")

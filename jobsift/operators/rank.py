@@ -152,6 +152,12 @@ def _fits_place() -> Column:
     return (F.col("p_canon") != "Unknown") & F.when(F.size("c_prefs") > UNROLL, many).otherwise(few)
 
 
+def within_reach() -> Column:
+    """True for pairs whose place suits the profile and whose level does or isn't stated."""
+    place = _fits_place() | (F.col("p_remote") & F.col("c_remote_ok"))
+    return place & ((F.col("p_level") == "unknown") | F.array_contains("c_levels", F.col("p_level")))
+
+
 def pair_signals(pairs: DataFrame) -> DataFrame:
     """Per pair: each signal's score, and what its reason needs (best target, place case)."""
     n_skills = F.size("c_skills")

@@ -19,11 +19,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_files")
 
 
-def collect_posts_from(files: DataFrame, keyword: str = "", include_remote: bool = True) -> DataFrame:
+def collect_posts_from(files: DataFrame, keyword: str = "", include_remote: bool = True,
+                       adapters: feeds.Adapters | None = None) -> DataFrame:
     """Structured posts from landed files: flatten per provider, map fields, drop untitled
     posts, keep reachable and keyword-matching ones, then backfill blank ids with
     ``{source}_{i:04d}``, ``i`` counting kept rows in (collected_at, file_id, pos) order."""
-    posts = map_fields(feeds.provider_fields(files))
+    posts = map_fields(feeds.provider_fields(files, adapters))
     posts = geo.filter_titled(posts)
     posts = posts.filter(geo.reachable("location", "description", include_remote))
     posts = geo.filter_keyword(posts, keyword)

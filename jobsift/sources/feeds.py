@@ -8,6 +8,8 @@ Every reader keeps ``file_id`` and the record's 0-based ``pos`` in its array.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from jobsift.operators.ordering import with_position
 
 PROVIDERS = ["remotive", "remoteok", "greenhouse", "lever", "nested"]
 FALLBACK_SOURCE = "sample"
+#: Adapters for further providers: each turns a record (a variant) into named text columns,
+#: under the structured names or any of their aliases.
+Adapters = Mapping[str, Callable[[Column], dict[str, Column]]]
 PROVENANCE = ["file_id", "provider", "board", "source_requested", "collected_at"]
 
 
@@ -182,9 +187,11 @@ def flatten_nested(files: DataFrame) -> DataFrame:
     return recs.filter(is_object(F.col("rec"))).select("file_id", "pos", *_named(_nested_fields()))
 
 
-def provider_fields(files: DataFrame) -> DataFrame:
+def provider_fields(files: DataFrame, adapters: Adapters | None = None) -> DataFrame:
     """Native fields (``f_*``/``t_*``) of every provider's records, ready for field mapping.
 
+    ``adapters`` read the files of providers that aren't known here.
+
     Envelope and bare-array records are read key by key; greenhouse, lever and nested
     records are reshaped straight into the structured names (scoped ids, mapped fields).
     """
@@ -198,7 +205,11 @@ def provider_fields(files: DataFrame) -> DataFrame:
     lv = lv.select(*keep, "pos", *field_columns(_lever_fields(F.col("board"))))
     ns = read_export_records(_of(files, "nested"), keep).filter(is_object(F.col("rec")))
     ns = ns.select(*keep, "pos", *field_columns(_nested_fields()))
-    return plain.unionByName(gh).unionByName(lv).unionByName(ns)
+    out = plain.unionByName(gh).unionByName(lv).unionByName(ns)
+    for provider, named in (adapters or {}).items():
+        recs = read_export_records(_of(files, provider), keep).filter(is_object(F.col("rec")))
+        out = out.unionByName(recs.select(*keep, "pos", *field_columns(named(F.col("rec")))))
+    return out
 
 
 def source_fallback(files: DataFrame, requested: list[str] | None = None,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.session import new_run_id, shared_root
+from jobsift.session import new_run_id, run_folder, shared_root
 
 
 def layer_root(spark: SparkSession, name: str) -> str:
@@ -25,6 +25,14 @@ def write_apart(df: DataFrame, name: str) -> None:
     write_run(df, layer_root(df.sparkSession, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back, so that losing an
+    executor costs no earlier work and plans stay short."""
+    path = run_folder(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mark_committed(spark: SparkSession, root: str, **parts: str) -> None:
     """Record that the folder identified by ``parts`` under ``root`` is complete. The
     marker is a one-row dataset under ``{root}.commits``, written after the data."""
