@@ -71,13 +71,15 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Returns per row of ``docs``: doc_id, digest (of the whole canonical text), licence (of
     the whole text, or null) and notices (sorted licences of which a line is the whole text;
     empty if none). Null and empty texts match nothing. Repeated rows each get the same
-    answer. ``known`` has digest and licence, each digest once. The list of licences is
-    small and fixed, so it is part of the plan; documents aren't shuffled.
+    answer. ``known`` has digest and licence, each digest once. Whole texts meet it in a hash
+    join, for which the library's own list, small and fixed, is sent to every task. Lines are
+    looked up in a copy of ``known`` that is part of the plan, as a text has many.
     """
-    licence_of = _finder(known if known is not None else known_digests(docs.sparkSession))
+    listed = F.broadcast(known_digests(docs.sparkSession)) if known is None else known
+    licence_of = _finder(listed)
     text = F.coalesce("text", F.lit(""))
     lines = F.flatten(F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(x) > 0), _single_names))
     digests = F.transform(lines, lambda x: F.sha2(canonical(x), 256))
     notices = F.array_sort(F.array_distinct(F.filter(F.transform(digests, licence_of), lambda x: x.isNotNull())))
     own = docs.select("doc_id", F.sha2(canonical(text), 256).alias("digest"), notices.alias("notices"))
-    return own.select("doc_id", "digest", licence_of(F.col("digest")).alias("licence"), "notices")
+    return own.join(listed.select("digest", "licence"), "digest", "left").select("doc_id", "digest", "licence", "notices")
