@@ -80,3 +80,17 @@ def test_age_is_floored(spark):
     df = spark.createDataFrame([("2026-07-08T09:00:00",), ("2026-08-09",)], "v string")
     got = col_values(df.select(dates.age_days(dates.parse_post_date("v"), "2026-08-08")), 0)
     assert got == [30, -1]
+
+
+def test_once_computes_its_value_once(spark):
+    """A random value that is computed anew at each use differs from itself."""
+    same = spark.range(50).select(text.once(F.rand(), lambda v: F.when(v > 2, v).otherwise(v - v)).alias("d"))
+    assert {r.d for r in same.collect()} == {0.0}
+
+
+def test_norm_collapses_every_kind_of_white_space(spark):
+    # Made-up text: each space character alone, doubled and beside a plain space.
+    spaces = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0       　"
+    raw = [f"A{s}b{s}{s}c {s}d{s} e" for s in spaces]
+    got = spark.createDataFrame([(r,) for r in raw], "t string").select(text.norm("t").alias("n")).collect()
+    assert {r.n for r in got} == {"a b c d e"}
