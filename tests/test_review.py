@@ -160,3 +160,20 @@ def test_weeks_are_scored_alone(spark):
     first, later = got["s", date(2026, 6, 1)], got["s", date(2026, 6, 22)]
     assert first.freshness == 0.5 and first.change is None and later.change == round(later.overall - first.overall, 3)
     assert got["S ", date(2026, 6, 22)].change is None
+
+
+@pytest.mark.parametrize("share", [1, 3])
+def test_floors_drop_no_best_post(posts, people, fits, share):
+    features = rank.post_features(posts, skills=rank.skill_vocabulary(people))
+    best = rank.best_posts(features, rank.profile_features(people), 5,
+                           lambda d: rank.pair_signals(d).withColumn("fit_score", rank.fit_of()), share=share)
+    got = sorted((r.profile_id, r["rank"], r.seq, r.fit) for r in best.collect())
+    assert got == [(p, i, s, -f) for p, rows in ordered(fits).items() for i, (f, s) in enumerate(rows[:5], 1)]
+
+
+def test_few_and_many_terms_are_found_alike(spark):
+    texts = spark.createDataFrame([(1, "go and sql"), (2, "digital c"), (3, ""), (4, None)], "seq long, t string")
+    terms = spark.createDataFrame([("go",), ("git",), ("c",), ("sql",), ("l c",)], "term string")
+    for few in (0, 100):
+        got = {r.seq: r.found for r in with_contained_terms(texts, terms, "t", "found", few=few).collect()}
+        assert got == {1: ["go", "sql"], 2: ["c", "git", "l c"], 3: [], 4: []}
