@@ -94,3 +94,12 @@ def test_norm_collapses_every_kind_of_white_space(spark):
     raw = [f"A{s}b{s}{s}c {s}d{s} e" for s in spaces]
     got = spark.createDataFrame([(r,) for r in raw], "t string").select(text.norm("t").alias("n")).collect()
     assert {r.n for r in got} == {"a b c d e"}
+
+
+def test_searched_text_is_computed_once(spark):
+    """The text is computed outside the search through the pairs, not once for each of them."""
+    df = spark.createDataFrame([("PAID IN KES",), ("unpaid",), (None,)], "t string")
+    found = df.select(text.first_contained(F.lower("t"), [("usd", "USD"), ("kes", "KES"), ("paid", "?")], "").alias("v"))
+    assert [r.v for r in found.collect()] == ["KES", "?", ""]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "lower(" in plan and "lower(" not in plan.split("lambdafunction", 1)[1]
