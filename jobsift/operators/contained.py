@@ -23,7 +23,7 @@ def with_contained_terms(texts: DataFrame, terms: DataFrame, text: str, out: str
     if terms.count() <= few:
         listed = terms.agg(F.array_sort(F.collect_set("term")).alias("_terms"))
         return (texts.crossJoin(F.broadcast(listed))
-                .withColumn(out, F.filter("_terms", lambda t: F.instr(F.col(text), t) > 0)).drop("_terms"))
+                .withColumn(out, F.filter("_terms", lambda t: F.contains(F.col(text), t))).drop("_terms"))
 
     # Two characters more, so that runs shorter than three also start near the end.
     threes = F.array_distinct(F.regexp_extract_all(F.concat(F.col(text), F.lit("\0\0")), F.lit(f"(?s)(?=(.{{{RUN}}}))"), 1))
@@ -37,5 +37,5 @@ def with_contained_terms(texts: DataFrame, terms: DataFrame, text: str, out: str
     likely = found.join(starts, "_run").groupBy(key).agg(F.collect_set("term").alias("_terms"))
     none = F.array().cast("array<string>")
     return (texts.join(likely, key, "left")
-            .withColumn(out, F.array_sort(F.filter(F.coalesce("_terms", none), lambda t: F.instr(F.col(text), t) > 0)))
+            .withColumn(out, F.array_sort(F.filter(F.coalesce("_terms", none), lambda t: F.contains(F.col(text), t))))
             .drop("_terms"))
