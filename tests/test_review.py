@@ -171,6 +171,29 @@ def test_floors_drop_no_best_post(posts, people, fits, share):
     assert got == [(p, i, s, -f) for p, rows in ordered(fits).items() for i, (f, s) in enumerate(rows[:5], 1)]
 
 
+def test_only_likely_pairs_are_scored(spark, people):
+    """Most posts are too far away or too high for a profile, or lack its skills, to be among its best."""
+    rng = random.Random(7)
+    rows = [(i, f"p{i}", f"{rng.choice(['Senior', 'Junior', ''])} {rng.choice(['Developer', 'Data Analyst', 'Farm hand'])} {rng.randrange(60)}",
+             rng.choice(["Python and SQL", "We use Go", "SQL", "music", ""]), rng.choice(["Accra", "Lagos", "Dakar", "Cairo", "Remote"]),
+             rng.choice(["", "100"]), rng.choice(["2026-08-01", "2026-01-01"])) for i in range(3000)]
+    posts = spark.createDataFrame(rows, POST)
+    features = rank.post_features(posts, skills=rank.skill_vocabulary(people)).cache()
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        scored.add(1)
+        return True
+
+    score = lambda d: rank.pair_signals(d.filter(counted.asNondeterministic()("profile_id"))).withColumn("fit_score", rank.fit_of())
+    got = sorted((r.profile_id, r["rank"], r.seq, r.fit) for r in rank.best_posts(features, rank.profile_features(people), 5, score, share=16).collect())
+    fits = {(r.profile_id, r.seq): r.fit_score for r in rank.fit_score(posts, people).collect()}
+    assert got == [(p, i, s, -f) for p, rows in ordered(fits).items() for i, (f, s) in enumerate(rows[:5], 1)]
+    groups = features.select(*rank.GROUP_FEATURES).distinct().count()
+    assert scored.value < 3 * groups / 2
+
+
 def test_few_and_many_terms_are_found_alike(spark):
     texts = spark.createDataFrame([(1, "go and sql"), (2, "digital c"), (3, ""), (4, None)], "seq long, t string")
     terms = spark.createDataFrame([("go",), ("git",), ("c",), ("sql",), ("l c",)], "term string")
