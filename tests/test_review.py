@@ -194,6 +194,14 @@ def test_only_likely_pairs_are_scored(spark, people):
     assert scored.value < 3 * groups / 2
 
 
+def test_reasons_of_a_post_are_written_once(posts, people):
+    """Place and level texts are columns of the post, which pairs only choose from."""
+    texts = rank.with_post_reasons(rank.post_features(posts)).select("p_place_fits", "p_place_unfit", "p_level_fits", "p_level_unfit")
+    assert ("location fits (Accra, Ghana)", "location may not fit (Accra, Ghana)", "experience level fits (senior)",
+            "experience level may not fit (senior)") in {tuple(r) for r in texts.collect()}
+    assert {"p_place_fits", "p_level_fits"} <= set(rank.scored_pairs(posts, people).columns)
+
+
 def test_few_and_many_terms_are_found_alike(spark):
     texts = spark.createDataFrame([(1, "go and sql"), (2, "digital c"), (3, ""), (4, None)], "seq long, t string")
     terms = spark.createDataFrame([("go",), ("git",), ("c",), ("sql",), ("l c",)], "term string")
