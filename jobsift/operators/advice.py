@@ -14,7 +14,8 @@ from jobsift.operators.joins import pair_all
 def stands_alone(text: Column, term: Column) -> Column:
     """True if ``text`` has ``term`` with no letter or digit directly before or after it."""
     quoted = F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    return F.rlike(text, F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])")))
+    # The term comes first: what stands before it is looked at only where the term is.
+    return F.rlike(text, F.concat(quoted, F.lit(r"(?<![\p{L}\p{Nd}]"), quoted, F.lit(r")(?![\p{L}\p{Nd}])")))
 
 
 def next_skills(posts: DataFrame, profiles: DataFrame, skills: DataFrame, as_of: date = rank.DEFAULT_AS_OF) -> DataFrame:

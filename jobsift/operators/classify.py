@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import vocab
 from jobsift.functions.dates import as_of_date, parse_deadline
-from jobsift.functions.text import contains_any, is_blank, join_text, norm, once, word_pattern
+from jobsift.functions.text import has_part, is_blank, join_text, norm, once, word_pattern
 
 DEFAULT_AS_OF = date(2026, 8, 8)
 
@@ -37,7 +37,7 @@ def classify_struct(title: Column, company: Column, url: Column, description: Co
                         reasons.alias("reasons"))
 
     def by_text(text: Column) -> Column:
-        past_event = contains_any(text, vocab.EVENT_WORDS) & contains_any(text, vocab.PAST_MARKERS)
+        past_event = has_part(text, vocab.PAST_MARKERS) & has_part(text, vocab.EVENT_WORDS)
         return (F.when(past_event, decision("not_current", "low", F.array(F.lit("job-related content describes a past event"))))
                 .otherwise(once(job_words_found(text), lambda signals: _by_evidence(title, company, url, signals, decision))))
 
@@ -82,20 +82,21 @@ def split_eligible(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classified.filter(~excluded), classified.filter(excluded)
 
 
-def level_of(title: Column | str, description: Column | str) -> Column:
+def level_of(title: Column | str, description: Column | str, text: Column | None = None) -> Column:
     """Seniority: title markers first (internship, graduate, junior, senior), then the
-    title-plus-description text (mid level, senior), else 'unknown'."""
+    title-plus-description text (mid level, senior), else 'unknown'. ``text`` is that text,
+    normalised, where a caller has it already."""
     def by_title(t: Column) -> Column:
         out = None
         for level, markers in vocab.TITLE_LEVEL_MARKERS:
-            cond = contains_any(t, markers)
+            cond = has_part(t, markers)
             out = F.when(cond, F.lit(level)) if out is None else out.when(cond, F.lit(level))
-        return (out.when(contains_any(t, vocab.SENIOR_MARKERS), F.lit("senior"))
-                .otherwise(once(norm(join_text(title, description)), by_text)))
+        return (out.when(has_part(t, vocab.SENIOR_MARKERS), F.lit("senior"))
+                .otherwise(once(norm(join_text(title, description)) if text is None else text, by_text)))
 
     def by_text(x: Column) -> Column:
-        return (F.when(contains_any(x, vocab.MID_LEVEL_MARKERS), F.lit("mid_level"))
-                .when(contains_any(x, vocab.SENIOR_MARKERS), F.lit("senior"))
+        return (F.when(has_part(x, vocab.MID_LEVEL_MARKERS), F.lit("mid_level"))
+                .when(has_part(x, vocab.SENIOR_MARKERS), F.lit("senior"))
                 .otherwise(F.lit("unknown")))
 
     return once(norm(title), by_title)

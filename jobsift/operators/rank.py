@@ -61,11 +61,10 @@ def post_features(posts: DataFrame, as_of: date = DEFAULT_AS_OF, skills: DataFra
     """
     df = post_signals(posts.select("seq", "title", "description", "location", "salary",
                                    "source_post_date"), as_of)
-    df = df.select(
-        "seq",
-        norm(join_text("title", "description")).alias("p_text"),
+    df = df.withColumn("p_text", norm(join_text("title", "description"))).select(
+        "seq", "p_text",
         canonical_location_of("location", places).alias("p_canon"),
-        level_of("title", "description").alias("p_level"),
+        level_of("title", "description", F.col("p_text")).alias("p_level"),
         F.array_sort(role_tokens(F.col("title"))).alias("p_title_tokens"),
         "salary_score", "age_days", "recency",
     ).withColumn("p_canon_norm", norm("p_canon")).withColumn(

@@ -103,3 +103,23 @@ def test_searched_text_is_computed_once(spark):
     assert [r.v for r in found.collect()] == ["KES", "?", ""]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "lower(" in plan and "lower(" not in plan.split("lambdafunction", 1)[1]
+
+
+def test_blank_and_edge_tests_rewrite_no_text(spark):
+    """Looking for blanks and cutting edges copy no text by a pattern, and know every white-space character."""
+    spaces = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+    rows = [(0, spaces), (1, f"{spaces}a{spaces}b  c{spaces}"), (2, "a b"), (3, ""), (4, None), (5, "​")]
+    df = spark.createDataFrame(rows, "n int, t string").select("n", text.is_blank("t").alias("blank"), text.strip("t").alias("cut"), text.norm("t").alias("norm"))
+    got = {r.n: (r.blank, r.cut, r.norm) for r in df.collect()}
+    plain = {n: t or "" for n, t in rows}
+    assert got == {n: (not t.strip(), t.strip(), " ".join(t.split()).lower()) for n, t in plain.items()}
+    assert "regexp_replace" not in df.select("blank", "cut")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_words_are_tried_only_where_they_can_begin(spark):
+    df = spark.createDataFrame([("a côte d'ivoire", True), ("lead", True), ("plead", False), ("c lea d", False)], "t string, word boolean")
+    words = ["côte d'ivoire", "lead", "10+ years"]
+    assert all(r.w == r.word for r in df.select("word", text.has_word(F.col("t"), words).alias("w")).collect())
+    assert [r.p for r in df.select(text.contains_any(F.col("t"), words).alias("p")).collect()] == [True, True, True, False]
+    assert [r.p for r in df.select(text.has_part(F.col("t"), words).alias("p")).collect()] == [True, True, True, False]
+    assert text.word_pattern(words).startswith("(?=[")
