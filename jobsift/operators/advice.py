@@ -24,18 +24,23 @@ def next_skills(posts: DataFrame, profiles: DataFrame, skills: DataFrame, as_of:
     A post is within reach if its place and level suit the profile. It counts for a skill if
     the profile has every other skill that the post asks for. ``skills`` (column ``term``) are
     the known skills, normalised. Posts that ask for the same skills at the same place and
-    level are counted first and meet the profiles as one row.
+    level are counted first and meet the profiles as one row. Most pairs end at a comparison of
+    two numbers that stand for the skills asked for and those the profile has.
 
     Returns profile_id, rank (from 1), skill, posts.
     """
     features = rank.post_features(posts, as_of, skills)
     asked = F.filter("p_skills", lambda s: stands_alone(F.col("p_text"), s))
     groups = (features.withColumn("asked", asked).filter(F.size("asked") > 0)
-              .groupBy("p_canon", "p_canon_norm", "p_remote", "p_level", "asked").agg(F.count(F.lit(1)).alias("n")))
-    people = rank.profile_features(profiles).select("profile_id", "c_skills_norm", "c_prefs", "c_remote_ok", "c_levels")
+              .groupBy("p_canon", "p_canon_norm", "p_remote", "p_level", "asked").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_asked", rank.marks_of(F.col("asked"))))
+    people = rank.profile_features(profiles).select("profile_id", "c_skills_norm", "c_prefs", "c_remote_ok", "c_levels",
+                                                    rank.marks_of(F.col("c_skills_norm")).alias("_has"))
+    # Two marks that the profile doesn't have stand for two skills at least.
+    few = F.bit_count(F.col("_asked").bitwiseAND(F.bitwise_not("_has"))) <= 1
 
     def missing_one(pairs: DataFrame) -> DataFrame:
-        lacking = pairs.filter(rank.within_reach()).select("profile_id", "n", F.array_except("asked", "c_skills_norm").alias("lacks"))
+        lacking = pairs.filter(few & rank.within_reach()).select("profile_id", "n", F.array_except("asked", "c_skills_norm").alias("lacks"))
         return (lacking.filter(F.size("lacks") == 1).groupBy("profile_id", F.get("lacks", F.lit(0)).alias("skill"))
                 .agg(F.sum("n").alias("posts")))
 

@@ -277,7 +277,7 @@ def ideal_lists() -> dict[str, Column]:
     return {"p_skills": F.col("c_skills_norm"), "p_title_tokens": F.flatten("c_target_tokens")}
 
 
-def _marks(items: Column) -> Column:
+def marks_of(items: Column) -> Column:
     """A number with one of 64 bits set for each of ``items``; equal items set the same bit."""
     one = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(t), F.lit(64)).cast("int"))
     return F.aggregate(items, F.lit(0).cast("long"), lambda marks, t: marks.bitwiseOR(one(t)))
@@ -324,8 +324,8 @@ def best_posts(features: DataFrame, profiles: DataFrame, depth: int, score: Call
     last = _best_of(pair_all(some, profiles, "profile_id", score=lambda d: _fits_above(score(d), fits)), depth).filter(F.col("rank") == depth)
     floors = last.groupBy("profile_id").agg(*[F.max(F.when(F.col("ranking") == f, F.col("fit"))).alias(f"_floor_{f}") for f in fits])
     wants = profiles.groupBy("profile_id").agg(
-        F.bit_and(_marks(F.col("c_skills_norm"))).alias("_c_skills"), F.max(F.size("c_skills_norm")).alias("_c_n"),
-        F.bit_or(_marks(F.flatten("c_target_tokens"))).alias("_c_words"))
+        F.bit_and(marks_of(F.col("c_skills_norm"))).alias("_c_skills"), F.max(F.size("c_skills_norm")).alias("_c_n"),
+        F.bit_or(marks_of(F.flatten("c_target_tokens"))).alias("_c_words"))
     floored = profiles.join(wants.join(floors, "profile_id", "left"), "profile_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     tasks = 4 * features.sparkSession.sparkContext.defaultParallelism
@@ -342,7 +342,7 @@ def best_posts(features: DataFrame, profiles: DataFrame, depth: int, score: Call
     part = F.pmod(F.xxhash64(F.get("seqs", F.lit(0))), F.col("_parts")).cast("int")
     dealt = (placed.join(broadcast_if_small(settings.select("_setting", "_parts")), "_setting").withColumn("_part", part)
              .repartition(tasks, "_setting", "_part"))
-    dealt = dealt.withColumn("_p_skills", _marks(F.col("p_skills"))).withColumn("_p_words", _marks(F.col("p_title_tokens")))
+    dealt = dealt.withColumn("_p_skills", marks_of(F.col("p_skills"))).withColumn("_p_words", marks_of(F.col("p_title_tokens")))
     # Fits are rounded to three places.
     likely = dealt.join(within, ["_setting", "_part"]).filter(F.col("_spare") + 0.002 >= _least_loss()).drop(*hints)
     pairs = likely.join(broadcast_if_small(floored), "profile_id")

@@ -44,6 +44,19 @@ def test_next_skills_count_posts_that_lack_one(spark):
     assert sorted(map(tuple, got)) == [(1, 1, "python", 2), (1, 2, "c++", 1), (2, 1, "python", 1)]
 
 
+def test_profiles_with_many_skills_get_advice(spark):
+    """Pairs are first told apart by numbers in which the marks of many skills coincide; no advice is lost by that."""
+    listed = ",".join(f"skill{i:03}" for i in range(200))
+    people = profiles.normalise_profiles(spark.createDataFrame(
+        [(1, "A", "Accra", listed, "", "Accra", "junior", "", ""), (2, "B", "Accra", "skill000", "", "Accra", "junior", "", "")], RAW_PROFILE))
+    posts = spark.createDataFrame([(i, "Junior analyst", f"skill{i:03} and other{i % 3}", "Accra", "", None) for i in range(200)],
+                                  "seq long, title string, description string, location string, salary string, source_post_date string")
+    terms = [*listed.split(","), "other0", "other1", "other2"]
+    got = advice.next_skills(posts, people, spark.createDataFrame([(x,) for x in terms], "term string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, "other0", 67), (1, 2, "other1", 67), (1, 3, "other2", 66), (2, 1, "other0", 1)]
+    assert "bit_count" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_term_stands_alone(spark):
     cases = [("we use go", "go", True), ("lagos", "go", False), ("c++11", "c++", False), ("c++, r", "c++", True),
              ("égo", "go", False), ("go2", "go", False), (r"x \E y", r"\E", True), ("go go2", "go", True)]
